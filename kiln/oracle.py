@@ -1,0 +1,3 @@
+"""Reference SQL, for DuckDB, stating what some queries return; tests compare the jobs with it."""
+
+ORACLE_SQL: dict[str, str] = {}

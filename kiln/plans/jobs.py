@@ -8,9 +8,12 @@ jobs that write tables put them below the session's shared folder
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kiln.plans import films
+from kiln.plans import catalogue_reports, film_reports, films, ratings_reports, wiki_reports
 from kiln.sources.tables import read_catalogue, read_ratings, read_wiki_records
 
 
@@ -52,3 +55,265 @@ def reconcile_films(spark: SparkSession, data_dir: str) -> DataFrame:
 def movies_with_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films table with the ten rating counts."""
     return films.movies_with_rating_counts(_films(spark, data_dir), read_ratings(spark, data_dir))
+
+
+# --- wiki records -----------------------------------------------------------------
+
+def wiki_records_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw record's key-to-value map; malformed text fails the job."""
+    return wiki_reports.wiki_records_parse(_records(spark, data_dir))
+
+
+def wiki_records_widen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records widened to one column per key."""
+    return wiki_reports.wiki_records_widen(_records(spark, data_dir))
+
+
+def wiki_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key use and value kinds over all records."""
+    return wiki_reports.wiki_key_inventory(_records(spark, data_dir))
+
+
+def wiki_presence_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records describing films."""
+    return wiki_reports.wiki_presence_filter(_records(spark, data_dir))
+
+
+def wiki_alt_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alternate titles per record."""
+    return wiki_reports.wiki_alt_titles(_records(spark, data_dir))
+
+
+def wiki_alias_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard fields per record from synonym keys."""
+    return wiki_reports.wiki_alias_merge(_records(spark, data_dir))
+
+
+def wiki_imdb_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title id per record."""
+    return wiki_reports.wiki_imdb_ids(_records(spark, data_dir))
+
+
+def wiki_dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First film record per title id."""
+    return wiki_reports.wiki_dedup_first(_records(spark, data_dir))
+
+
+def wiki_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which film fields are filled enough to keep."""
+    return wiki_reports.wiki_sparse_columns(_records(spark, data_dir))
+
+
+def wiki_non_string_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values that are neither text nor null."""
+    return wiki_reports.wiki_non_string_cells(_records(spark, data_dir))
+
+
+def wiki_head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First five raw records."""
+    return wiki_reports.wiki_head_rows(read_wiki_records(spark, data_dir))
+
+
+def wiki_sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible sample of 100 raw records."""
+    return wiki_reports.wiki_sample_rows(read_wiki_records(spark, data_dir))
+
+
+def wiki_slice_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records at positions 10 to 19."""
+    return wiki_reports.wiki_slice_rows(read_wiki_records(spark, data_dir))
+
+
+def wiki_box_office_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box office per record in dollars."""
+    return wiki_reports.wiki_box_office_values(_records(spark, data_dir))
+
+
+def wiki_budget_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget per record in dollars."""
+    return wiki_reports.wiki_budget_values(_records(spark, data_dir))
+
+
+def wiki_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release date per record."""
+    return wiki_reports.wiki_release_dates(_records(spark, data_dir))
+
+
+def wiki_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running time per record in minutes."""
+    return wiki_reports.wiki_running_times(_records(spark, data_dir))
+
+
+def money_form_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money forms found in each budget text."""
+    return wiki_reports.money_form_flags(_records(spark, data_dir))
+
+
+def wiki_unparsed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts that no known form matches."""
+    return wiki_reports.wiki_unparsed_values(_records(spark, data_dir))
+
+
+def text_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many texts each known form matches."""
+    return wiki_reports.text_pattern_coverage(_records(spark, data_dir))
+
+
+def wiki_stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts after each stage of the film job."""
+    records = _records(spark, data_dir)
+    stages = [
+        ("wiki_raw", read_wiki_records(spark, data_dir)),
+        ("wiki_present", wiki_reports.wiki_presence_filter(records)),
+        ("wiki_unique", wiki_reports.wiki_dedup_first(records)),
+        ("catalogue_clean", _catalogue(spark, data_dir)),
+        ("films", _films(spark, data_dir)),
+    ]
+    counted = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows") for name, df in stages]
+    return reduce(DataFrame.unionAll, counted)
+
+
+# --- catalogue --------------------------------------------------------------------
+
+def catalogue_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per catalogue column."""
+    return catalogue_reports.catalogue_null_profile(read_catalogue(spark, data_dir))
+
+
+def catalogue_adult_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of the adult flag texts."""
+    return catalogue_reports.catalogue_adult_counts(read_catalogue(spark, data_dir))
+
+
+def catalogue_flag_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose adult flag is neither True nor False."""
+    return catalogue_reports.catalogue_flag_violations(read_catalogue(spark, data_dir))
+
+
+def catalogue_blank_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with a missing or empty title."""
+    return catalogue_reports.catalogue_blank_titles(read_catalogue(spark, data_dir))
+
+
+def catalogue_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Types and non-null counts of the cleaned catalogue."""
+    return catalogue_reports.catalogue_schema_profile(_catalogue(spark, data_dir))
+
+
+def catalogue_repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned catalogue ids on more than one row."""
+    return catalogue_reports.catalogue_repeated_ids(_catalogue(spark, data_dir))
+
+
+# --- matched films ----------------------------------------------------------------
+
+def films_title_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched films whose titles differ."""
+    return film_reports.films_title_mismatch(_pairs(spark, data_dir))
+
+
+def films_date_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched pairs dropped by the release-date rule."""
+    return film_reports.films_date_outliers(_pairs(spark, data_dir), films.wrong_match())
+
+
+def films_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film columns holding one value."""
+    return film_reports.films_constant_columns(_films(spark, data_dir))
+
+
+def compare_sources_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binned comparison of wiki and catalogue measures."""
+    return film_reports.compare_sources_bins(_pairs(spark, data_dir))
+
+
+def films_box_office_under_billion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched films with a box office under one billion."""
+    return film_reports.films_box_office_under_billion(_pairs(spark, data_dir))
+
+
+def wiki_unmatched_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wiki films the join drops."""
+    return film_reports.wiki_unmatched_films(_wiki(spark, data_dir), _catalogue(spark, data_dir))
+
+
+def films_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wiki language lists over reconciled films."""
+    return film_reports.films_language_counts(films.kept_pairs(_pairs(spark, data_dir)))
+
+
+def films_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each filled measure came from."""
+    return film_reports.films_fill_report(films.kept_pairs(_pairs(spark, data_dir)))
+
+
+# --- ratings ----------------------------------------------------------------------
+
+def rating_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings per film and value."""
+    return ratings_reports.rating_value_counts(read_ratings(spark, data_dir))
+
+
+def rating_count_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film, a count column per rating value."""
+    return ratings_reports.rating_count_pivot(read_ratings(spark, data_dir))
+
+
+def ratings_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of rating values."""
+    return ratings_reports.ratings_describe(read_ratings(spark, data_dir))
+
+
+def ratings_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-bin histogram of rating values."""
+    return ratings_reports.ratings_histogram(read_ratings(spark, data_dir))
+
+
+def most_rated_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred most rated films."""
+    return ratings_reports.most_rated_films(read_ratings(spark, data_dir))
+
+
+def film_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-film rating summary."""
+    return ratings_reports.film_rating_summary(read_ratings(spark, data_dir))
+
+
+def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-rater activity."""
+    return ratings_reports.user_activity(read_ratings(spark, data_dir))
+
+
+def ratings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly rating volume."""
+    return ratings_reports.ratings_by_month(read_ratings(spark, data_dir))
+
+
+def duplicate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating rows occurring more than once."""
+    return ratings_reports.duplicate_ratings(read_ratings(spark, data_dir))
+
+
+def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings of films missing from the cleaned catalogue."""
+    return ratings_reports.orphan_ratings(read_ratings(spark, data_dir), _catalogue(spark, data_dir))
+
+
+def unrated_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconciled films without any rating."""
+    return ratings_reports.unrated_films(_films(spark, data_dir), read_ratings(spark, data_dir))
+
+
+def approx_raters_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct raters per film."""
+    return ratings_reports.approx_raters_per_film(read_ratings(spark, data_dir))
+
+
+def approx_rating_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated rating quartiles per film."""
+    return ratings_reports.approx_rating_quartiles(read_ratings(spark, data_dir))
+
+
+def late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings arriving more than a day behind the newest one seen."""
+    return ratings_reports.late_ratings(read_ratings(spark, data_dir))
