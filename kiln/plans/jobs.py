@@ -13,7 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.plans import catalogue_reports, film_reports, films, ratings_reports, wiki_reports
+from kiln.plans import catalogue_reports, film_reports, films, loads, ratings_reports, wiki_reports
+from kiln.session import new_run_dir
+from kiln.sources.sinks import write_table
+from kiln.streaming import jobs as streams
 from kiln.sources.tables import read_catalogue, read_ratings, read_wiki_records
 
 
@@ -317,3 +320,109 @@ def approx_rating_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings arriving more than a day behind the newest one seen."""
     return ratings_reports.late_ratings(read_ratings(spark, data_dir))
+
+
+# --- loads ------------------------------------------------------------------------
+
+def movies_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole batch job, writing the films, ratings and audit tables to a new folder."""
+    target = new_run_dir(spark, "movies_etl_run")
+    return loads.run_etl(
+        spark, read_wiki_records(spark, data_dir), read_catalogue(spark, data_dir), read_ratings(spark, data_dir), target
+    )
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit rows of one run of the batch job."""
+    target = new_run_dir(spark, "load_audit")
+    loads.run_etl(
+        spark, read_wiki_records(spark, data_dir), read_catalogue(spark, data_dir), read_ratings(spark, data_dir), target
+    )
+    return spark.read.parquet(f"{target}/load_audit")
+
+
+def ratings_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating row loaded into a new ratings table, read back."""
+    target = f"{new_run_dir(spark, 'ratings_bulk_load')}/ratings"
+    loads.bulk_load_ratings(read_ratings(spark, data_dir), target)
+    return spark.read.parquet(target)
+
+
+def create_films_table_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reconciled films written as a new table, read back."""
+    target = f"{new_run_dir(spark, 'create_films_table_once')}/movies"
+    return loads.create_films_table(_films(spark, data_dir), target)
+
+
+def ratings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad rating rows set aside with their reason; good ones loaded."""
+    run = new_run_dir(spark, "ratings_quarantine")
+    return loads.quarantine_ratings(read_ratings(spark, data_dir), f"{run}/ratings", f"{run}/ratings_quarantine")
+
+
+def films_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wiki records merged year by year of fetching into a films table, the last year merged twice."""
+    records = _records(spark, data_dir)
+    table = loads.VersionedTable(spark, new_run_dir(spark, "films_upsert_latest"))
+    year = F.year("fetched_at")
+    years = [r[0] for r in records.select(year).distinct().orderBy(1).collect()]
+    result = None
+    for version, y in enumerate(years, start=1):
+        result = loads.upsert_films(table, records.filter(year == y), version)
+    if years:
+        result = loads.upsert_films(table, records.filter(year == years[-1]), len(years) + 1)
+    return result if result is not None else loads.merge_latest(None, loads.film_candidates(records))
+
+
+# --- streams ----------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    run = new_run_dir(spark, name)
+    return f"{run}/target", f"{run}/checkpoint"
+
+
+def stream_ratings_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings appended by a streaming query, read back."""
+    target, checkpoint = _stream_dirs(spark, "stream_ratings_append")
+    streams.ratings_append(spark, data_dir, target, checkpoint, pattern="movie_ratings.parquet")
+    return spark.read.parquet(target)
+
+
+def stream_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-film, per-value counts kept by a streaming query."""
+    target, checkpoint = _stream_dirs(spark, "stream_rating_counts")
+    streams.rating_counts(spark, data_dir, target, checkpoint, pattern="movie_ratings.parquet")
+    return spark.read.parquet(target)
+
+
+def stream_daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per day kept by a streaming query, late rows included."""
+    target, checkpoint = _stream_dirs(spark, "stream_daily_rating_counts")
+    streams.daily_rating_counts(spark, data_dir, target, checkpoint, pattern="movie_ratings.parquet")
+    return spark.read.parquet(target)
+
+
+def stream_daily_counts_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per day finalised by a two-day lateness limit."""
+    target, checkpoint = _stream_dirs(spark, "stream_daily_counts_watermark")
+    streams.daily_counts_with_watermark(spark, data_dir, target, checkpoint, pattern="movie_ratings.parquet")
+    return spark.read.schema("day date, rows bigint").parquet(target)
+
+
+def stream_films_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wiki records merged into the films table by a streaming query."""
+    target, checkpoint = _stream_dirs(spark, "stream_films_upsert")
+    streams.films_upsert(spark, data_dir, target, checkpoint, pattern="wiki_records.parquet")
+    found = loads.VersionedTable(spark, target).read()
+    return found if found is not None else loads.merge_latest(None, loads.film_candidates(_records(spark, data_dir)).limit(0))
+
+
+def stream_movies_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The films table with rating counts kept current by a streaming query."""
+    run = new_run_dir(spark, "stream_movies_refresh")
+    films_path = f"{run}/films"
+    write_table(_films(spark, data_dir), films_path, "replace")
+    target = f"{run}/movies"
+    streams.movies_refresh(spark, spark.read.parquet(films_path), data_dir, target, f"{run}/checkpoint",
+                           pattern="movie_ratings.parquet")
+    return spark.read.parquet(target)

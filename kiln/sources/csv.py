@@ -41,7 +41,7 @@ def read_csv_by_header(
         raise ValueError(f"CSV header lacks columns: {missing}")
     selected = []
     for c in columns:
-        value = F.col(f"`{c}`")
+        value = F.nullif(F.col(f"`{c}`"), F.lit(""))
         if null_tokens:
             value = F.when(~value.isin(list(null_tokens)), value)
         selected.append(value.alias(c))
