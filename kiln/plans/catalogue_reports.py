@@ -49,3 +49,55 @@ def catalogue_repeated_ids(clean: DataFrame) -> DataFrame:
         .agg(F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
         .filter(F.col("rows") > 1)
     )
+
+
+# --- reference SQL (DuckDB, over the tables as views of the same names) -------------------
+
+# The cleaned catalogue's columns with their Spark SQL types.
+CLEAN_TYPES = {
+    "id": "bigint", "imdb_id": "string", "title": "string", "original_title": "string", "tagline": "string",
+    "belongs_to_collection": "string", "budget": "bigint", "revenue": "double", "runtime": "double",
+    "release_date": "date", "popularity": "double", "vote_average": "double", "vote_count": "bigint",
+    "video": "boolean", "genres": "string", "original_language": "string", "overview": "string",
+    "spoken_languages": "string", "production_companies": "string", "production_countries": "string",
+    "homepage": "string", "poster_path": "string", "status": "string",
+}
+
+CLEAN_CATALOGUE_SQL = """
+SELECT CAST(id AS BIGINT) AS id, imdb_id, title, original_title, tagline, belongs_to_collection,
+       CAST(budget AS BIGINT) AS budget, TRY_CAST(revenue AS DOUBLE) AS revenue, TRY_CAST(runtime AS DOUBLE) AS runtime,
+       CAST(release_date AS DATE) AS release_date, CAST(popularity AS DOUBLE) AS popularity,
+       TRY_CAST(vote_average AS DOUBLE) AS vote_average, TRY_CAST(vote_count AS BIGINT) AS vote_count,
+       coalesce(video = 'True', false) AS video, genres, original_language, overview, spoken_languages,
+       production_companies, production_countries, homepage, poster_path, status
+FROM movie_metadata WHERE adult = 'False'
+"""
+
+CATALOGUE_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE "{c}" IS NULL)::BIGINT AS nulls,"""
+    f" count(*)::BIGINT AS rows FROM movie_metadata"
+    for c in [
+        "id", "adult", "belongs_to_collection", "budget", "genres", "homepage", "imdb_id",
+        "original_language", "original_title", "overview", "popularity", "poster_path",
+        "production_companies", "production_countries", "release_date", "revenue", "runtime",
+        "spoken_languages", "status", "tagline", "title", "video", "vote_average", "vote_count",
+    ]
+)
+
+CATALOGUE_ADULT_COUNTS_SQL = "SELECT adult, count(*)::BIGINT AS rows FROM movie_metadata GROUP BY adult"
+
+CATALOGUE_FLAG_VIOLATIONS_SQL = """
+SELECT id, adult FROM movie_metadata WHERE adult IS NULL OR adult NOT IN ('True', 'False')
+"""
+
+CATALOGUE_BLANK_TITLES_SQL = "SELECT id, title FROM movie_metadata WHERE title IS NULL OR title = ''"
+
+CATALOGUE_SCHEMA_PROFILE_SQL = f"WITH c AS ({CLEAN_CATALOGUE_SQL}) " + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, '{t}' AS data_type, count("{c}")::BIGINT AS non_null FROM c"""
+    for c, t in CLEAN_TYPES.items()
+)
+
+CATALOGUE_REPEATED_IDS_SQL = f"""
+WITH c AS ({CLEAN_CATALOGUE_SQL}), d AS (SELECT *, count(*) AS n FROM c GROUP BY ALL)
+SELECT id, sum(n)::BIGINT AS rows, count(*)::BIGINT AS distinct_rows FROM d GROUP BY id HAVING sum(n) > 1
+"""

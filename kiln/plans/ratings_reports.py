@@ -155,3 +155,99 @@ def late_ratings(ratings: DataFrame, lateness_seconds: int = 86400) -> DataFrame
         "userId", "movieId", "rating", "timestamp", "arrival", "max_seen_timestamp",
         late_by.alias("late_by_seconds"),
     )
+
+
+# --- reference SQL (DuckDB, over the tables as views of the same names) -------------------
+
+_RATED_AT = """TIMESTAMP '1970-01-01 00:00:00' + to_seconds("timestamp")"""
+
+RATING_VALUE_COUNTS_SQL = """
+SELECT movieId, rating, count(*)::BIGINT AS ratings
+FROM movie_ratings
+WHERE movieId IS NOT NULL AND userId IS NOT NULL AND rating IS NOT NULL
+GROUP BY movieId, rating
+"""
+
+RATING_COUNT_PIVOT_SQL = (
+    "SELECT movieId, "
+    + ", ".join(
+        f"nullif(count_if(rating = {v}), 0)::BIGINT AS rating_{str(v).replace('.', '_')}" for v in RATING_VALUES
+    )
+    + " FROM movie_ratings WHERE movieId IS NOT NULL AND userId IS NOT NULL AND rating IS NOT NULL"
+    + " GROUP BY movieId HAVING count_if(rating IN ("
+    + ", ".join(str(v) for v in RATING_VALUES)
+    + ")) > 0"
+)
+
+RATINGS_DESCRIBE_SQL = """
+SELECT count(rating)::BIGINT AS n, avg(rating) AS mean, stddev_samp(rating) AS stddev, min(rating) AS min,
+       quantile_cont(rating, 0.25) AS q25, quantile_cont(rating, 0.5) AS q50, quantile_cont(rating, 0.75) AS q75,
+       max(rating) AS max
+FROM movie_ratings
+"""
+
+RATINGS_HISTOGRAM_SQL = """
+WITH r AS (SELECT rating AS v FROM movie_ratings WHERE rating IS NOT NULL),
+     e AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+                  CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi
+           FROM r HAVING count(*) > 0),
+     w AS (SELECT lo, hi, (hi - lo) / 10 AS w FROM e),
+     b AS (SELECT unnest(range(1, 11)) AS bin)
+SELECT bin::INT AS bin, lo + (bin - 1) * w AS bin_low, lo + bin * w AS bin_high,
+       (SELECT count(*) FROM r
+        WHERE (v >= lo + (bin - 1) * w AND v < lo + bin * w) OR (bin = 10 AND v >= lo + 9 * w))::BIGINT AS ratings
+FROM b, w
+"""
+
+MOST_RATED_FILMS_SQL = """
+SELECT (row_number() OVER (ORDER BY count(*) DESC, movieId))::INT AS rank, movieId, count(*)::BIGINT AS ratings
+FROM movie_ratings WHERE rating IS NOT NULL
+GROUP BY movieId ORDER BY rank LIMIT 100
+"""
+
+FILM_RATING_SUMMARY_SQL = f"""
+SELECT movieId, count(*)::BIGINT AS ratings, avg(rating) AS mean_rating, count(DISTINCT userId)::BIGINT AS raters,
+       min({_RATED_AT}) AS first_rated_at, max({_RATED_AT}) AS last_rated_at
+FROM movie_ratings WHERE rating IS NOT NULL GROUP BY movieId
+"""
+
+USER_ACTIVITY_SQL = f"""
+SELECT userId, count(*)::BIGINT AS rows, avg(rating) AS mean_rating, count(DISTINCT movieId)::BIGINT AS films,
+       min({_RATED_AT}) AS first_rated_at, max({_RATED_AT}) AS last_rated_at
+FROM movie_ratings GROUP BY userId
+"""
+
+RATINGS_BY_MONTH_SQL = f"""
+SELECT date_trunc('month', {_RATED_AT})::DATE AS month, count(*)::BIGINT AS rows, avg(rating) AS mean_rating,
+       count(DISTINCT userId)::BIGINT AS users
+FROM movie_ratings GROUP BY 1
+"""
+
+DUPLICATE_RATINGS_SQL = """
+SELECT userId, movieId, rating, "timestamp", count(*)::BIGINT AS copies
+FROM movie_ratings GROUP BY userId, movieId, rating, "timestamp" HAVING count(*) > 1
+"""
+
+RATINGS_TABLE_SQL = f"""
+SELECT userId, movieId, rating, "timestamp", {_RATED_AT} AS rated_at FROM movie_ratings
+"""
+
+DAILY_RATING_COUNTS_SQL = f"""
+SELECT ({_RATED_AT})::DATE AS day, count(*)::BIGINT AS rows FROM movie_ratings GROUP BY 1
+"""
+
+ORPHAN_RATINGS_SQL = """
+SELECT movieId, count(*)::BIGINT AS ratings FROM movie_ratings r
+WHERE NOT EXISTS (SELECT 1 FROM movie_metadata c WHERE c.adult = 'False' AND CAST(c.id AS BIGINT) = r.movieId)
+GROUP BY movieId
+"""
+
+RATINGS_QUARANTINE_SQL = """
+SELECT userId, movieId, rating, "timestamp",
+       CASE WHEN userId IS NULL THEN 'null_user' WHEN movieId IS NULL THEN 'null_movie'
+            WHEN "timestamp" IS NULL THEN 'null_timestamp' WHEN rating IS NULL THEN 'null_rating'
+            ELSE 'bad_rating' END AS reason
+FROM movie_ratings
+WHERE userId IS NULL OR movieId IS NULL OR "timestamp" IS NULL OR rating IS NULL
+   OR rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+"""

@@ -190,3 +190,71 @@ def wiki_sparse_columns(records: DataFrame, threshold: float = 0.9) -> DataFrame
     n = F.max(F.when(F.col("field") == "imdb_id", F.col("present"))).over(Window.partitionBy())
     missing = (n - F.col("filled")).cast("bigint")
     return per_field.select("field", missing.alias("missing"), (missing < F.lit(threshold) * n).alias("kept"))
+
+
+# --- reference SQL (DuckDB, over the tables as views of the same names) -------------------
+
+def _path(key_sql: str) -> str:
+    return f"""'$."' || replace({key_sql}, '"', '\\"') || '"'"""
+
+
+def _has(key: str) -> str:
+    return f"list_contains(json_keys(doc), '{key}')"
+
+
+WIKI_PRESENCE_FILTER_SQL = f"""
+SELECT seq FROM wiki_records
+WHERE ({_has('Director')} OR {_has('Directed by')}) AND {_has('imdb_link')} AND NOT {_has('No. of episodes')}
+"""
+
+WIKI_IMDB_IDS_SQL = """
+SELECT seq, CASE WHEN json_type(doc, '$."imdb_link"') = 'VARCHAR'
+                 THEN nullif(regexp_extract(json_extract_string(doc, '$."imdb_link"'), 'tt[0-9]{7,}'), '') END AS imdb_id
+FROM wiki_records
+"""
+
+WIKI_DEDUP_FIRST_SQL = f"""
+WITH ids AS ({WIKI_IMDB_IDS_SQL}), films AS ({WIKI_PRESENCE_FILTER_SQL})
+SELECT imdb_id, min(seq) AS seq FROM ids JOIN films USING (seq) GROUP BY imdb_id
+"""
+
+WIKI_HEAD_ROWS_SQL = "SELECT seq, doc FROM wiki_records ORDER BY seq LIMIT 5"
+
+WIKI_SLICE_ROWS_SQL = "SELECT seq, doc FROM wiki_records ORDER BY seq LIMIT 10 OFFSET 10"
+
+_ENTRIES = f"""
+SELECT seq, k AS key, json_type(doc, {_path('k')}) AS t, json_extract(doc, {_path('k')})::VARCHAR AS v
+FROM wiki_records, unnest(json_keys(doc)) AS u(k)
+"""
+
+WIKI_KEY_INVENTORY_SQL = f"""
+WITH e AS ({_ENTRIES})
+SELECT key, count(*)::BIGINT AS records, count_if(t <> 'NULL')::BIGINT AS non_null,
+       count_if(t = 'VARCHAR')::BIGINT AS string_values, count_if(t = 'ARRAY')::BIGINT AS list_values,
+       count_if(t NOT IN ('NULL', 'VARCHAR', 'ARRAY'))::BIGINT AS other_values
+FROM e GROUP BY key
+"""
+
+WIKI_NON_STRING_CELLS_SQL = f"""
+WITH e AS ({_ENTRIES})
+SELECT seq, key, CASE t WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' WHEN 'BOOLEAN' THEN 'boolean'
+                        ELSE 'number' END AS value_type, v AS value
+FROM e WHERE t NOT IN ('NULL', 'VARCHAR')
+"""
+
+
+def _text_of(key: str) -> str:
+    p = f"""'$."{key}"'"""
+    return (f"CASE json_type(doc, {p}) WHEN 'VARCHAR' THEN json_extract_string(doc, {p}) WHEN 'NULL' THEN NULL "
+            f"ELSE json_extract(doc, {p})::VARCHAR END")
+
+
+def _merged(keys) -> str:
+    return "CASE " + " ".join(f"WHEN {_has(k)} THEN {_text_of(k)}" for k in keys) + " END"
+
+
+WIKI_ALIAS_MERGE_SQL = (
+    "SELECT seq, "
+    + ", ".join(f"{_merged(keys)} AS {field}" for field, keys in F_.ALIAS_RULES.items())
+    + " FROM wiki_records"
+)
