@@ -43,9 +43,15 @@ def record_maps(doc: Column) -> tuple[Column, Column]:
 
 
 def parse_records(df: DataFrame, doc: str = "doc", keep: tuple[str, ...] = ("seq",)) -> DataFrame:
-    """Parse a column of JSON object text into ``attrs`` and ``kinds`` maps, keeping the listed columns."""
+    """Parse a column of JSON object text into ``attrs`` and ``kinds`` maps, keeping the listed columns.
+
+    The maps come out of a one-row generator, so later filters and projections
+    on them are evaluated on the parsed maps: the optimizer cannot push a
+    predicate such as a key-presence test below the parse and re-parse the
+    text once per reference.
+    """
     attrs, kinds = record_maps(F.col(doc))
-    return df.select(*keep, attrs.alias("attrs"), kinds.alias("kinds"))
+    return df.select(*keep, F.inline(F.array(F.struct(attrs.alias("attrs"), kinds.alias("kinds")))))
 
 
 def read_json_lines(spark: SparkSession, path: str, order: str | None = None) -> DataFrame:
