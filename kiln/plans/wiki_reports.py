@@ -13,8 +13,6 @@ from kiln.operators.profile import pattern_coverage
 from kiln.operators.records import key_inventory, non_string_cells, widen_records
 from kiln.plans import films as F_
 
-# Merged fields as they are named in the records themselves: the last key of each alias list.
-MERGED_FIELD_NAMES = {field: keys[-1] for field, keys in F_.ALIAS_RULES.items()}
 
 
 def wiki_records_parse(records: DataFrame) -> DataFrame:
@@ -163,9 +161,9 @@ def _sparse_fields(records: DataFrame) -> Column:
     merged = [
         F.when(
             F.col(f"{field}_kind").isNotNull(),
-            F.struct(F.lit(name).alias("field"), F.col(field).isNotNull().alias("filled")),
+            F.struct(F.lit(field).alias("field"), F.col(field).isNotNull().alias("filled")),
         )
-        for field, name in MERGED_FIELD_NAMES.items()
+        for field in F_.ALIAS_RULES
     ]
     alt = F.when(F.col("alt_titles").isNotNull(), F.struct(F.lit("alt_titles").alias("field"), F.lit(True).alias("filled")))
     imdb = F.struct(F.lit("imdb_id").alias("field"), F.col("imdb_id").isNotNull().alias("filled"))

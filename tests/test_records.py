@@ -115,7 +115,7 @@ def test_sparse_columns_counts(spark):
     got = {r.field: (r.missing, r.kept) for r in wiki_reports.wiki_sparse_columns(parsed(spark, docs)).collect()}
     assert got["Budget"] == (9, False)
     assert got["imdb_id"] == (0, True)
-    assert got["Director"] == (0, True)
+    assert got["director"] == (0, True) and "Director" not in got
     assert got["Cinematography"] == (10, False)
     docs[2]["Budget"] = "$2"
     got = {r.field: r.kept for r in wiki_reports.wiki_sparse_columns(parsed(spark, docs)).collect()}
