@@ -21,7 +21,7 @@ from kiln.functions.casts import flag_true, lenient_cast, strict_cast, strict_da
 from kiln.functions.dates import parse_date_text
 from kiln.functions.durations import parse_duration_minutes
 from kiln.functions.money import parse_money
-from kiln.functions.text import as_string_array, extract_title_id, join_list_text
+from kiln.functions.text import TITLE_ID, as_string_array, extract_title_id, join_list_text
 from kiln.operators.clean import dedup_keep_first, drop_rows_where, fill_from_fallback
 from kiln.operators.reconcile import attach_counts, count_values, join_suffixed, value_label
 from kiln.operators.records import fold_keys, kind_of, merge_alias_keys, value_of
@@ -220,9 +220,13 @@ def joined_pairs(wiki: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every matching (wiki film, catalogue row) pair on equal non-null title id.
 
     Colliding names get ``_wiki`` / ``_kaggle``: ``title``, ``budget`` and
-    ``release_date``. Repeated catalogue ids multiply rows.
+    ``release_date``. Repeated catalogue ids multiply rows. A wiki id is always
+    a whole title id, so catalogue rows whose id is not one (null, ``0``, other
+    placeholders) can match nothing and are dropped before the join's shuffle,
+    where they would otherwise pile up as one hot key.
     """
-    return join_suffixed(wiki, catalogue, "imdb_id", ("_wiki", "_kaggle"))
+    matchable = catalogue.filter(F.col("imdb_id").rlike("^" + TITLE_ID + "$"))
+    return join_suffixed(wiki, matchable, "imdb_id", ("_wiki", "_kaggle"))
 
 
 def wrong_match() -> Column:

@@ -20,7 +20,9 @@ def read_csv_by_header(
     Fields may be quoted with double quotes, with doubled quotes inside, and may
     hold separators and line breaks (``multiline``; this makes each file a
     single split, so keep it off for large files without quoted line breaks).
-    Values are kept as text, spaces included; only an empty field reads as null,
+    All files of one read share one header line (Spark checks each file's header
+    against it and fails on a mismatch). Values are kept as text, spaces
+    included; only an empty field reads as null,
     unless ``null_tokens`` lists more texts to treat as missing. A missing
     column or path fails the job.
     """
