@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.casts import epoch_to_timestamp
+from kiln.plans.arrival import newest_before
 from kiln.operators.profile import describe_numeric, histogram
 from kiln.operators.reconcile import count_values
 from kiln.plans.films import RATING_VALUES
@@ -130,32 +131,35 @@ def approx_rating_quartiles(ratings: DataFrame, accuracy: int = QUANTILE_ACCURAC
     )
 
 
+LATE_SCHEMA = (
+    "userId bigint, movieId bigint, rating double, timestamp bigint, file string, row bigint, "
+    "max_seen_timestamp bigint, late_by_seconds bigint"
+)
+
+
 def late_ratings(ratings: DataFrame, lateness_seconds: int = 86400) -> DataFrame:
     """Ratings whose timestamp is more than ``lateness_seconds`` older than the newest one received before them.
 
-    Arrival order is the table's file order. The newest timestamp seen so far is
-    computed without a global sort: a running maximum inside each input
-    partition, combined with the maximum of all earlier partitions, which is a
-    table of one row per input partition.
+    Arrival order is file order: file path, then row position in the file, so
+    ``ratings`` must come straight from the file scan. The newest timestamp seen
+    so far is a running maximum computed in two passes over the scan without a
+    shuffle (see :mod:`kiln.plans.arrival`).
     """
     arrived = ratings.select(
-        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("arrival")
-    )
-    before_in_part = Window.partitionBy("_part").orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
-    local = arrived.withColumn("_local_max", F.max("timestamp").over(before_in_part))
-    part_max = arrived.groupBy("_part").agg(F.max("timestamp").alias("_pmax"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = part_max.select("_part", F.max("_pmax").over(earlier).alias("_earlier_max"))
-    # One row per input partition, so the broadcast side is bounded by the partition count.
-    seen = local.join(F.broadcast(prefix), "_part").withColumn(
-        "max_seen_timestamp", F.greatest("_local_max", "_earlier_max")
-    )
-    late_by = F.col("max_seen_timestamp") - F.col("timestamp")
-    return seen.filter(late_by > lateness_seconds).select(
-        "userId", "movieId", "rating", "timestamp", "arrival", "max_seen_timestamp",
-        late_by.alias("late_by_seconds"),
+        "userId", "movieId", "rating", "timestamp",
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"),
     )
 
+    def emit(batch, newest):
+        late_by = newest - batch["timestamp"].to_numpy(dtype="float64")
+        keep = late_by > lateness_seconds
+        out = batch.loc[keep, ["userId", "movieId", "rating", "timestamp", "file_id", "row"]].copy()
+        out["max_seen_timestamp"] = newest[keep].astype("int64")
+        out["late_by_seconds"] = late_by[keep].astype("int64")
+        return out[["userId", "movieId", "rating", "timestamp", "file_id", "row", "max_seen_timestamp", "late_by_seconds"]]
+
+    return newest_before(arrived, LATE_SCHEMA, emit)
+
 
 # --- reference SQL (DuckDB, over the tables as views of the same names) -------------------
 

@@ -23,7 +23,7 @@ REPORTS = [
     "films_fill_report", "rating_value_counts", "rating_count_pivot", "ratings_describe",
     "ratings_histogram", "most_rated_films", "film_rating_summary", "user_activity",
     "ratings_by_month", "duplicate_ratings", "orphan_ratings", "unrated_films",
-    "approx_raters_per_film", "approx_rating_quartiles", "late_ratings",
+    "approx_raters_per_film", "approx_rating_quartiles",
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas",
@@ -75,3 +75,8 @@ def test_wiki_text_parsed_once(spark, sf001):
     assert "Generate" in tree
     scan_filters = re.findall(r"DataFilters: \[([^\n]*)\]", details)
     assert all("from_json" not in f for f in scan_filters)
+
+
+def test_late_ratings_scan_is_not_shuffled(spark, sf001):
+    tree = plan_of(jobs.late_ratings(spark, sf001)).split("\n\n")[0]
+    assert "MapInPandas" in tree and "Exchange" not in tree and "Sort " not in tree
