@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.operators.clean import filter_mismatch
-from kiln.operators.profile import binned_pairs, constant_columns, value_counts
+from kiln.operators.profile import binned_pairs, constant_columns, null_profile, value_counts
 
 # Measures filled from the wiki where the catalogue holds 0: (measure, catalogue column, wiki column).
 FILLED_MEASURES = [("runtime", "runtime", "running_time"), ("budget", "budget_kaggle", "budget_wiki"),
@@ -93,3 +93,26 @@ def wiki_unmatched_films(wiki: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Wiki films whose title id is null or has no cleaned catalogue row."""
     ids = catalogue.select("imdb_id").filter(F.col("imdb_id").isNotNull()).distinct()
     return wiki.join(ids, "imdb_id", "left_anti").select("seq", "imdb_id", "title")
+
+
+def films_by_decade(movies: DataFrame, rating_columns: list[str], rating_values: list[float]) -> DataFrame:
+    """Per release decade of the films with rating counts: films, rated films, ratings and mean rating.
+
+    The mean is weighted by the per-value counts, so it equals the mean over
+    every rating of the decade's films. Films without a release date form the
+    null decade.
+    """
+    total = sum((F.col(c) for c in rating_columns), F.lit(0))
+    weighted = sum((F.col(c) * F.lit(v) for c, v in zip(rating_columns, rating_values)), F.lit(0.0))
+    decade = (F.floor(F.year("release_date") / 10) * 10).cast("int")
+    return movies.groupBy(decade.alias("decade")).agg(
+        F.count(F.lit(1)).alias("films"),
+        F.count_if(total > 0).alias("rated_films"),
+        F.sum(total).cast("bigint").alias("ratings"),
+        (F.sum(weighted) / F.sum(total)).alias("mean_rating"),
+    )
+
+
+def films_null_profile(film_rows: DataFrame) -> DataFrame:
+    """Missing values per column of the films table, to watch what each source leaves empty."""
+    return null_profile(film_rows)

@@ -250,6 +250,17 @@ def films_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return film_reports.films_fill_report(films.kept_pairs(_pairs(spark, data_dir)))
 
 
+def films_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films, ratings and mean rating per release decade."""
+    movies = films.movies_with_rating_counts(_films(spark, data_dir), read_ratings(spark, data_dir))
+    return film_reports.films_by_decade(movies, films.RATING_COLUMNS, films.RATING_VALUES)
+
+
+def films_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column of the films table."""
+    return film_reports.films_null_profile(_films(spark, data_dir))
+
+
 # --- ratings ----------------------------------------------------------------------
 
 def rating_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,16 +373,21 @@ def ratings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def films_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wiki records merged year by year of fetching into a films table, the last year merged twice."""
-    records = _records(spark, data_dir)
+    raw = read_wiki_records(spark, data_dir)
     table = loads.VersionedTable(spark, new_run_dir(spark, "films_upsert_latest"))
-    year = F.year("fetched_at")
-    years = [r[0] for r in records.select(year).distinct().orderBy(1).collect()]
+    years = [r[0] for r in raw.select(F.year("fetched_at")).distinct().orderBy(1).collect()]
+
+    def fetched_in(y: int) -> DataFrame:
+        # A range on the raw column, so the scan can skip row groups by their statistics.
+        start, end = F.lit(f"{y}-01-01").cast("timestamp_ntz"), F.lit(f"{y + 1}-01-01").cast("timestamp_ntz")
+        return films.wiki_records(raw.filter((F.col("fetched_at") >= start) & (F.col("fetched_at") < end)))
+
     result = None
     for version, y in enumerate(years, start=1):
-        result = loads.upsert_films(table, records.filter(year == y), version)
+        result = loads.upsert_films(table, fetched_in(y), version)
     if years:
-        result = loads.upsert_films(table, records.filter(year == years[-1]), len(years) + 1)
-    return result if result is not None else loads.merge_latest(None, loads.film_candidates(records))
+        result = loads.upsert_films(table, fetched_in(years[-1]), len(years) + 1)
+    return result if result is not None else loads.merge_latest(None, loads.film_candidates(films.wiki_records(raw)))
 
 
 # --- streams ----------------------------------------------------------------------

@@ -113,3 +113,24 @@ def test_pair_count_law(spark, sf001):
     kept = jobs.reconcile_films(spark, sf001).count()
     outliers = jobs.films_date_outliers(spark, sf001).count()
     assert kept + outliers == pairs
+
+
+def test_films_by_decade_consistent_with_counts(spark, sf001):
+    movies = jobs.movies_with_rating_counts(spark, sf001).toPandas()
+    got = {r.decade: r for r in jobs.films_by_decade(spark, sf001).collect()}
+    movies["decade"] = movies["release_date"].map(lambda d: None if d is None else d.year // 10 * 10)
+    for decade, group in movies.groupby("decade", dropna=False):
+        key = None if decade != decade else int(decade)
+        total = group[films.RATING_COLUMNS].sum(axis=1)
+        weighted = sum(group[c] * v for c, v in zip(films.RATING_COLUMNS, films.RATING_VALUES))
+        r = got[key]
+        assert (r.films, r.rated_films, r.ratings) == (len(group), int((total > 0).sum()), int(total.sum()))
+        assert abs(r.mean_rating - weighted.sum() / total.sum()) < 1e-12
+
+
+def test_upsert_job_equals_one_merge(spark, sf001):
+    from kiln.plans import loads
+
+    got = sorted(tuple(r) for r in jobs.films_upsert_latest(spark, sf001).collect())
+    whole = loads.merge_latest(None, loads.film_candidates(jobs._records(spark, sf001)))
+    assert got == sorted(tuple(r) for r in whole.collect())
