@@ -25,7 +25,7 @@ from kiln.functions.text import TITLE_ID, as_string_array, extract_title_id, joi
 from kiln.operators.clean import dedup_keep_first, drop_rows_where, fill_from_fallback
 from kiln.operators.reconcile import attach_counts, count_values, join_suffixed, value_label
 from kiln.operators.records import fold_keys, kind_of, merge_alias_keys, value_of
-from kiln.sources.records import parse_records
+from kiln.sources.records import parse_records, spread_for_parsing
 
 # A record describes a film when it names a director, carries a title link and
 # is not a series.
@@ -89,7 +89,7 @@ FILM_COLUMNS = [
 
 def wiki_records(raw: DataFrame) -> DataFrame:
     """Raw ``seq, fetched_at, doc`` rows parsed into ``attrs`` and ``kinds``; malformed text fails the job."""
-    return parse_records(raw, keep=("seq", "fetched_at"))
+    return parse_records(spread_for_parsing(raw), keep=("seq", "fetched_at"))
 
 
 def is_film(attrs: str = "attrs") -> Column:

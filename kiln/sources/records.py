@@ -42,6 +42,17 @@ def record_maps(doc: Column) -> tuple[Column, Column]:
     return attrs, kinds
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Deal rows round-robin over the session's cores when the input has fewer splits than that.
+
+    Parsing is CPU-heavy per row; a source stored as a few large row groups
+    would otherwise be parsed by a few tasks. Inputs with enough splits are
+    left as they are, so large scans gain no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def parse_records(df: DataFrame, doc: str = "doc", keep: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Parse a column of JSON object text into ``attrs`` and ``kinds`` maps, keeping the listed columns.
 
