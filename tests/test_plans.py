@@ -80,3 +80,22 @@ def test_wiki_text_parsed_once(spark, sf001):
 def test_late_ratings_scan_is_not_shuffled(spark, sf001):
     tree = plan_of(jobs.late_ratings(spark, sf001)).split("\n\n")[0]
     assert "MapInPandas" in tree and "Exchange" not in tree and "Sort " not in tree
+
+
+@pytest.mark.parametrize("name", ["ratings_by_month", "film_rating_summary", "ratings_bulk_load", "stream_daily_rating_counts"])
+def test_results_ignore_session_time_zone(spark, sf001, name):
+    def rows():
+        return sorted(tuple(r) for r in getattr(jobs, name)(spark, sf001).fillna(-1).collect())
+
+    utc = rows()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = rows()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
+
+
+def test_missing_table_fails_at_once(spark, scratch):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        jobs.clean_catalogue(spark, scratch)
