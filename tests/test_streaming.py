@@ -1,5 +1,6 @@
 """Streaming jobs over a folder of arriving files, stopped and restarted midway."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
@@ -70,3 +71,50 @@ def test_stream_films_upsert_matches_batch_merge(spark, sf001, scratch):
     got = loads.VersionedTable(spark, f"{scratch}/films").read()
     expected = loads.merge_latest(None, loads.film_candidates(films.wiki_records(raw)))
     assert multiset(got) == multiset(expected)
+
+
+def _write_file(spark, rows, folder, name):
+    spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double, timestamp bigint").coalesce(1).write.parquet(
+        f"{folder}/_stage/{name}"
+    )
+    for f in os.listdir(f"{folder}/_stage/{name}"):
+        if f.endswith(".parquet"):
+            os.link(f"{folder}/_stage/{name}/{f}", f"{folder}/src/{name}-{f}")
+
+
+def test_watermark_drops_rows_after_their_day_closes(spark, scratch):
+    day = 86400
+    os.makedirs(f"{scratch}/src")
+
+    def run():
+        streams.daily_counts_with_watermark(spark, f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck", files_per_batch=1)
+
+    _write_file(spark, [(1, 1, 4.0, 1 * day + 5), (2, 1, 3.0, 1 * day + 9), (3, 2, 5.0, 2 * day + 1)], scratch, "a")
+    _write_file(spark, [(4, 2, 1.0, 10 * day + 3)], scratch, "b")
+    run()
+    # Made-up rows arriving after a restart: day 1 is closed by then, day 10 is still open.
+    _write_file(spark, [(5, 3, 2.0, 1 * day + 7), (6, 3, 2.0, 10 * day + 8)], scratch, "c")
+    run()
+    got = {(r.day - dt.date(1970, 1, 1)).days: r.rows for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == {1: 2, 2: 1}
+
+
+def test_movies_refresh_survives_restart(spark, sf001, scratch):
+    ratings = read_ratings(spark, sf001).withColumn("_pos", F.monotonically_increasing_id())
+    staged = f"{scratch}/staged"
+    split_into_files(ratings, staged, 3, ["_pos"])
+    source = f"{scratch}/source"
+    os.makedirs(source)
+    film_rows = jobs.reconcile_films(spark, sf001)
+    film_rows.write.parquet(f"{scratch}/films")
+    film_rows = spark.read.parquet(f"{scratch}/films")
+    for i, n in enumerate(sorted(os.listdir(staged))):
+        for f in os.listdir(f"{staged}/{n}"):
+            if f.endswith(".parquet"):
+                os.link(f"{staged}/{n}/{f}", f"{source}/{n}-{f}")
+        if i == 0:
+            streams.movies_refresh(spark, film_rows, source, f"{scratch}/movies", f"{scratch}/ck")
+    streams.movies_refresh(spark, film_rows, source, f"{scratch}/movies", f"{scratch}/ck", files_per_batch=1)
+    expected = films.movies_with_rating_counts(film_rows, ratings.drop("_pos"))
+    key = ["imdb_id", "kaggle_id", "popularity", *films.RATING_COLUMNS]
+    assert multiset(spark.read.parquet(f"{scratch}/movies").select(*key)) == multiset(expected.select(*key))
