@@ -214,9 +214,9 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 class VersionedTable:
     """A table kept as numbered, immutable versions with a log of committed versions.
 
-    Each merge writes a complete new version folder and then appends its number
-    to the log, so readers only ever see committed versions and a merge cut off
-    midway leaves the previous version current.
+    Each merge writes a complete new version folder and then records its number
+    as a marker file, so readers only ever see committed versions and a merge
+    cut off midway leaves the previous version current.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -225,9 +225,8 @@ class VersionedTable:
         self.log = f"{self.root}/_versions"
 
     def versions(self) -> list[int]:
-        if not path_exists(self.spark, self.log):
-            return []
-        return sorted({r["version"] for r in self.spark.read.json(self.log).select("version").distinct().collect()})
+        names = list_names(self.spark, self.log)
+        return sorted(int(n[len("v-"):-len(".done")]) for n in names if n.startswith("v-") and n.endswith(".done"))
 
     def path(self, version: int) -> str:
         return f"{self.root}/version={version:08d}"
@@ -238,7 +237,7 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, version: int) -> None:
         write_table(df, self.path(version), "replace")
-        self.spark.createDataFrame([(version,)], "version bigint").write.mode("append").json(self.log)
+        create_marker(self.spark, f"{self.log}/v-{version}.done")
 
 
 def upsert_films(table: VersionedTable, records_batch: DataFrame, version: int) -> DataFrame:
