@@ -24,7 +24,7 @@ from kiln.functions.money import parse_money
 from kiln.functions.text import TITLE_ID, as_string_array, extract_title_id, join_list_text
 from kiln.operators.clean import dedup_keep_first, drop_rows_where, fill_from_fallback
 from kiln.operators.reconcile import attach_counts, count_values, join_suffixed, value_label
-from kiln.operators.records import fold_keys, kind_of, merge_alias_keys, value_of
+from kiln.operators.records import filter_key_presence, fold_keys, kind_of, merge_alias_keys, value_of
 from kiln.sources.records import parse_records, spread_for_parsing
 
 # A record describes a film when it names a director, carries a title link and
@@ -92,23 +92,9 @@ def wiki_records(raw: DataFrame) -> DataFrame:
     return parse_records(spread_for_parsing(raw), keep=("seq", "fetched_at"))
 
 
-def is_film(attrs: str = "attrs") -> Column:
-    """The presence rule as a predicate: a director key, the link key, no series key."""
-    m = F.col(attrs)
-    director = F.lit(False)
-    for k in DIRECTOR_KEYS:
-        director = director | F.map_contains_key(m, F.lit(k))
-    cond = director
-    for k in REQUIRED_KEYS:
-        cond = cond & F.map_contains_key(m, F.lit(k))
-    for k in SERIES_KEYS:
-        cond = cond & ~F.map_contains_key(m, F.lit(k))
-    return cond
-
-
 def present_films(records: DataFrame) -> DataFrame:
-    """Records that pass the presence rule."""
-    return records.filter(is_film())
+    """Records that name a director, carry a title link and are not series (key presence only)."""
+    return filter_key_presence(records, any_of=DIRECTOR_KEYS, all_of=REQUIRED_KEYS, none_of=SERIES_KEYS)
 
 
 def with_title_id(records: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from kiln.functions.money import parse_money
 from kiln.operators.records import value_of
 from kiln.plans import films
 from kiln.plans.films import RATING_VALUES
-from kiln.sources.files import create_marker, list_names, path_exists, remove_own_folder
+from kiln.sources.files import create_marker, list_names, remove_own_folder
 from kiln.sources.sinks import WriteResult, create_table, write_observed, write_table
 
 AUDIT_SCHEMA = "table_name string, rows_written bigint, elapsed_seconds double"

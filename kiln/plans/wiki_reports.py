@@ -11,7 +11,7 @@ from kiln.functions.money import GROUPED_FORM, IGNORE_CASE, SCALED_FORM, has_gro
 from kiln.operators.clean import dedup_keep_first, first_order_per_key, head_rows, sample_rows, slice_rows, tail_rows
 from kiln.operators.profile import pattern_coverage
 from kiln.operators.records import key_inventory, non_string_cells, widen_records
-from kiln.plans import films as F_
+from kiln.plans import films as film_plan
 
 
 
@@ -32,28 +32,28 @@ def wiki_key_inventory(records: DataFrame) -> DataFrame:
 
 def wiki_presence_filter(records: DataFrame) -> DataFrame:
     """``seq`` of records that name a director, carry a title link and are not series."""
-    return F_.present_films(records).select("seq")
+    return film_plan.present_films(records).select("seq")
 
 
 def wiki_alt_titles(records: DataFrame) -> DataFrame:
     """Each record's alternate titles as one map, null when it has none."""
-    return F_.with_alt_titles(records).select("seq", "alt_titles")
+    return film_plan.with_alt_titles(records).select("seq", "alt_titles")
 
 
 def wiki_alias_merge(records: DataFrame) -> DataFrame:
     """Each record's ten standard fields resolved from their synonym keys."""
-    return F_.with_aliases(records).select("seq", *F_.ALIAS_RULES)
+    return film_plan.with_aliases(records).select("seq", *film_plan.ALIAS_RULES)
 
 
 def wiki_imdb_ids(records: DataFrame) -> DataFrame:
     """Each record's title id from its link."""
-    return F_.with_title_id(records).select("seq", "imdb_id")
+    return film_plan.with_title_id(records).select("seq", "imdb_id")
 
 
 def wiki_dedup_first(records: DataFrame) -> DataFrame:
     """The first film record per title id, null ids as one group."""
-    films = F_.with_title_id(F_.present_films(records))
-    return first_order_per_key(films, "imdb_id", "seq").select("imdb_id", "seq")
+    candidates = film_plan.with_title_id(film_plan.present_films(records))
+    return first_order_per_key(candidates, "imdb_id", "seq").select("imdb_id", "seq")
 
 
 def wiki_head_rows(raw: DataFrame, n: int = 5) -> DataFrame:
@@ -79,27 +79,27 @@ def wiki_non_string_cells(records: DataFrame) -> DataFrame:
 
 def wiki_box_office_values(records: DataFrame) -> DataFrame:
     """Each record's box office as a dollar amount."""
-    return records.select("seq", parse_money(F_.box_office_text()).alias("box_office"))
+    return records.select("seq", parse_money(film_plan.box_office_text()).alias("box_office"))
 
 
 def wiki_budget_values(records: DataFrame) -> DataFrame:
     """Each record's budget as a dollar amount, footnote marks ignored."""
-    return records.select("seq", parse_money(F_.budget_text(), footnotes=True).alias("budget"))
+    return records.select("seq", parse_money(film_plan.budget_text(), footnotes=True).alias("budget"))
 
 
 def wiki_release_dates(records: DataFrame) -> DataFrame:
     """Each record's merged release-date text as a calendar date."""
-    return F_.with_aliases(records).select("seq", parse_date_text(F_.release_date_text()).alias("release_date"))
+    return film_plan.with_aliases(records).select("seq", parse_date_text(film_plan.release_date_text()).alias("release_date"))
 
 
 def wiki_running_times(records: DataFrame) -> DataFrame:
     """Each record's merged running-time text in minutes."""
-    return F_.with_aliases(records).select("seq", parse_duration_minutes(F_.running_time_text()).alias("running_time"))
+    return film_plan.with_aliases(records).select("seq", parse_duration_minutes(film_plan.running_time_text()).alias("running_time"))
 
 
 def money_form_flags(records: DataFrame) -> DataFrame:
     """For each prepared budget text, whether it holds the scaled and the grouped form."""
-    text = prepare_money_text(F_.budget_text(), footnotes=True)
+    text = prepare_money_text(film_plan.budget_text(), footnotes=True)
     return records.select("seq", text.alias("text")).filter(F.col("text").isNotNull()).select(
         "seq", has_scaled(F.col("text")).alias("scaled"), has_grouped(F.col("text")).alias("grouped")
     )
@@ -107,10 +107,10 @@ def money_form_flags(records: DataFrame) -> DataFrame:
 
 def _prepared_texts() -> dict[str, Column]:
     return {
-        "box_office": prepare_money_text(F_.box_office_text()),
-        "budget": prepare_money_text(F_.budget_text(), footnotes=True),
-        "release_date": F_.release_date_text(),
-        "running_time": F_.running_time_text(),
+        "box_office": prepare_money_text(film_plan.box_office_text()),
+        "budget": prepare_money_text(film_plan.budget_text(), footnotes=True),
+        "release_date": film_plan.release_date_text(),
+        "running_time": film_plan.running_time_text(),
     }
 
 
@@ -127,7 +127,7 @@ def wiki_unparsed_values(records: DataFrame) -> DataFrame:
         F.struct(F.lit(f).alias("field"), t.alias("text"), matched[f](t).alias("ok")) for f, t in texts.items()
     ])
     return (
-        F_.with_aliases(records)
+        film_plan.with_aliases(records)
         .select("seq", F.explode(cells).alias("c"))
         .filter(F.col("c.text").isNotNull() & ~F.col("c.ok"))
         .select("seq", "c.field", "c.text")
@@ -147,12 +147,12 @@ def text_pattern_coverage(records: DataFrame) -> DataFrame:
         "release_date": [(name, texts["release_date"].rlike(p)) for name, p in DATE_FORMS],
         "running_time": [(name, texts["running_time"].rlike(p)) for name, p in DURATION_FORMS],
     }
-    return pattern_coverage(F_.with_aliases(records), texts, forms)
+    return pattern_coverage(film_plan.with_aliases(records), texts, forms)
 
 
 def _sparse_fields(records: DataFrame) -> Column:
     """Per record, (field, filled) entries after alias merging and alternate-title folding."""
-    removed = {k for keys in F_.ALIAS_RULES.values() for k in keys} | set(F_.ALT_TITLE_KEYS)
+    removed = {k for keys in film_plan.ALIAS_RULES.values() for k in keys} | set(film_plan.ALT_TITLE_KEYS)
     removed_arr = F.array(*[F.lit(k) for k in sorted(removed)])
     plain = F.transform(
         F.filter(F.map_entries("attrs"), lambda e: ~F.array_contains(removed_arr, e["key"])),
@@ -163,7 +163,7 @@ def _sparse_fields(records: DataFrame) -> Column:
             F.col(f"{field}_kind").isNotNull(),
             F.struct(F.lit(field).alias("field"), F.col(field).isNotNull().alias("filled")),
         )
-        for field in F_.ALIAS_RULES
+        for field in film_plan.ALIAS_RULES
     ]
     alt = F.when(F.col("alt_titles").isNotNull(), F.struct(F.lit("alt_titles").alias("field"), F.lit(True).alias("filled")))
     imdb = F.struct(F.lit("imdb_id").alias("field"), F.col("imdb_id").isNotNull().alias("filled"))
@@ -177,9 +177,9 @@ def wiki_sparse_columns(records: DataFrame, threshold: float = 0.9) -> DataFrame
     the number of records. Every record has exactly one ``imdb_id`` entry, so the
     record count comes out of the same aggregation.
     """
-    films = F_.with_title_id(F_.present_films(records)).select("seq", "imdb_id", "attrs", "kinds")
-    first = dedup_keep_first(films, "imdb_id", "seq")
-    merged = F_.with_alt_titles(F_.with_aliases(first))
+    candidates = film_plan.with_title_id(film_plan.present_films(records)).select("seq", "imdb_id", "attrs", "kinds")
+    first = dedup_keep_first(candidates, "imdb_id", "seq")
+    merged = film_plan.with_alt_titles(film_plan.with_aliases(first))
     entries = merged.select(F.explode(_sparse_fields(merged)).alias("e"))
     per_field = entries.groupBy(F.col("e.field").alias("field")).agg(
         F.count(F.lit(1)).alias("present"), F.count_if("e.filled").alias("filled")
@@ -253,6 +253,6 @@ def _merged(keys) -> str:
 
 WIKI_ALIAS_MERGE_SQL = (
     "SELECT seq, "
-    + ", ".join(f"{_merged(keys)} AS {field}" for field, keys in F_.ALIAS_RULES.items())
+    + ", ".join(f"{_merged(keys)} AS {field}" for field, keys in film_plan.ALIAS_RULES.items())
     + " FROM wiki_records"
 )

@@ -2,7 +2,6 @@
 
 import statistics
 
-from pyspark.sql import functions as F
 
 from kiln.operators.profile import constant_columns, describe_numeric, histogram, null_profile, schema_profile, value_counts
 
@@ -53,3 +52,10 @@ def test_value_counts_lists_whole(spark):
     df = spark.createDataFrame([(["a", "b"],), (["b", "a"],), (["a", "b"],), (None,)], "v array<string>")
     got = {tuple(r.v) if r.v else None: r.rows for r in value_counts(df, "v").collect()}
     assert got == {("a", "b"): 2, ("b", "a"): 1, None: 1}
+
+
+def test_ranked_orders_by_count_then_value(spark):
+    from kiln.operators.profile import ranked
+
+    df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5), (None, 2)], "v string, rows bigint")
+    assert [r.v for r in ranked(df, "rows", "v").collect()] == ["c", "a", "b", None]

@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from kiln.operators.records import column_names_for, key_inventory, non_string_cells, widen_records
 from kiln.plans import films, wiki_reports
