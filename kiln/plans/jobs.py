@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kiln.plans import catalogue_reports, film_reports, films, loads, ratings_reports, wiki_reports
 from kiln.session import new_run_dir
+from kiln.sources.files import path_exists
 from kiln.sources.sinks import write_table
 from kiln.streaming import jobs as streams
 from kiln.sources.tables import read_catalogue, read_ratings, read_wiki_records
@@ -392,6 +393,16 @@ def films_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- streams ----------------------------------------------------------------------
 
+RATINGS_TABLE_SCHEMA = "userId bigint, movieId bigint, rating double, timestamp bigint, rated_at timestamp_ntz"
+
+
+def _read_target(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stream's target table, or an empty table of its schema when no rows have arrived yet."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     run = new_run_dir(spark, name)
     return f"{run}/target", f"{run}/checkpoint"
@@ -401,28 +412,28 @@ def stream_ratings_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings appended by a streaming query, read back."""
     target, checkpoint = _stream_dirs(spark, "stream_ratings_append")
     streams.ratings_append(spark, data_dir, target, checkpoint, pattern="movie_ratings.parquet")
-    return spark.read.parquet(target)
+    return _read_target(spark, target, RATINGS_TABLE_SCHEMA)
 
 
 def stream_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-film, per-value counts kept by a streaming query."""
     target, checkpoint = _stream_dirs(spark, "stream_rating_counts")
     streams.rating_counts(spark, data_dir, target, checkpoint, pattern="movie_ratings.parquet")
-    return spark.read.parquet(target)
+    return _read_target(spark, target, "movieId bigint, rating double, ratings bigint")
 
 
 def stream_daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per day kept by a streaming query, late rows included."""
     target, checkpoint = _stream_dirs(spark, "stream_daily_rating_counts")
     streams.daily_rating_counts(spark, data_dir, target, checkpoint, pattern="movie_ratings.parquet")
-    return spark.read.parquet(target)
+    return _read_target(spark, target, "day date, rows bigint")
 
 
 def stream_daily_counts_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per day finalised by a two-day lateness limit."""
     target, checkpoint = _stream_dirs(spark, "stream_daily_counts_watermark")
     streams.daily_counts_with_watermark(spark, data_dir, target, checkpoint, pattern="movie_ratings.parquet")
-    return spark.read.schema("day date, rows bigint").parquet(target)
+    return _read_target(spark, target, "day date, rows bigint")
 
 
 def stream_films_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,6 +450,9 @@ def stream_movies_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     films_path = f"{run}/films"
     write_table(_films(spark, data_dir), films_path, "replace")
     target = f"{run}/movies"
-    streams.movies_refresh(spark, spark.read.parquet(films_path), data_dir, target, f"{run}/checkpoint",
-                           pattern="movie_ratings.parquet")
-    return spark.read.parquet(target)
+    film_rows = spark.read.parquet(films_path)
+    streams.movies_refresh(spark, film_rows, data_dir, target, f"{run}/checkpoint", pattern="movie_ratings.parquet")
+    if path_exists(spark, target):
+        return spark.read.parquet(target)
+    # No ratings have arrived: every film has zero counts.
+    return films.movies_with_rating_counts(film_rows, spark.createDataFrame([], RATINGS_TABLE_SCHEMA))
