@@ -10,7 +10,7 @@ of one file, so the newest timestamp seen before a row is the larger of
 Pass one records each run (file, first row, maximum). The runs and the file
 list have a handful of rows per scan task and per file, so they are brought to
 the driver, turned into each run's earlier maximum, and shipped back as a
-broadcast value. Pass two re-reads the same splits and applies the running
+broadcast of three numpy arrays, behind a size check (see ``MAX_RUNS``). Pass two re-reads the same splits and applies the running
 maximum in each run. Both passes are vectorised per Arrow batch, and files are
 keyed by a 64-bit hash of their path inside the batches.
 """
@@ -75,6 +75,34 @@ def _run_maxima(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame([(f, r, m) for (f, r), m in found.items()], columns=["file_id", "first_row", "run_max"])
 
 
+# Largest run table shipped to the tasks (24 bytes per run). A scan has about
+# one run per task and file, so this covers inputs of tens of petabytes at the
+# default split size; beyond it the rows are first range-partitioned into
+# FALLBACK_PARTITIONS parts, which bounds the runs by that number.
+MAX_RUNS = 4_000_000
+FALLBACK_PARTITIONS = 100_000
+
+
+def _earlier_maxima(runs: list, paths: dict) -> dict:
+    ordered = sorted(runs, key=lambda r: (paths[r.file_id], r.first_row))
+    ids = np.array([r.file_id for r in ordered], dtype=np.int64)
+    firsts = np.array([r.first_row for r in ordered], dtype=np.int64)
+    maxima = np.array([r.run_max for r in ordered], dtype=np.float64)
+    before = np.concatenate([[np.nan], np.fmax.accumulate(maxima)[:-1]]) if len(maxima) else maxima
+    order = np.lexsort((firsts, ids))
+    return {"ids": ids[order], "firsts": firsts[order], "before": before[order]}
+
+
+def _lookup(table: dict, file_id: int, first_row: int) -> float:
+    ids, firsts = table["ids"], table["firsts"]
+    lo = np.searchsorted(ids, file_id, "left")
+    hi = np.searchsorted(ids, file_id, "right")
+    pos = lo + np.searchsorted(firsts[lo:hi], first_row, "left")
+    if pos < hi and firsts[pos] == first_row:
+        return float(table["before"][pos])
+    return np.nan
+
+
 def newest_before(
     df: DataFrame, out_schema: str, emit: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame]
 ) -> DataFrame:
@@ -88,21 +116,20 @@ def newest_before(
     """
     spark = df.sparkSession
     keyed = df.withColumn("file_id", F.xxhash64("file"))
-    # One row per file and one per contiguous run of a scan task: metadata-sized tables.
+    # One row per file: a metadata-sized table.
     paths = {r.file_id: r.file for r in keyed.select("file_id", "file").distinct().collect()}
     body = keyed.drop("file")
-    runs = body.select("file_id", "row", "timestamp").mapInPandas(_run_maxima, RUNS_SCHEMA).collect()
-    ordered = sorted(runs, key=lambda r: (paths[r.file_id], r.first_row))
-    before, best = {}, np.nan
-    for r in ordered:
-        before[(r.file_id, r.first_row)] = best
-        best = np.fmax(best, r.run_max)
-    shared = spark.sparkContext.broadcast({"before": before, "paths": paths})
+    runs = body.select("file_id", "row", "timestamp").mapInPandas(_run_maxima, RUNS_SCHEMA)
+    if runs.count() > MAX_RUNS:
+        body = body.repartitionByRange(FALLBACK_PARTITIONS, "file_id", "row").sortWithinPartitions("file_id", "row")
+        runs = body.select("file_id", "row", "timestamp").mapInPandas(_run_maxima, RUNS_SCHEMA)
+    table = _earlier_maxima(runs.collect(), paths)
+    shared = spark.sparkContext.broadcast({"table": table, "paths": paths})
 
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         runs = _Runs()
         carried_key, carried = None, np.nan
-        table = shared.value
+        table = shared.value["table"]
         for b in batches:
             if b.empty:
                 continue
@@ -112,13 +139,13 @@ def newest_before(
             newest = np.empty(len(ts))
             for start, end in _segments(len(ts), breaks):
                 key = (int(files[start]), int(run_first[start]))
-                base = carried if key == carried_key else table["before"].get(key, np.nan)
+                base = carried if key == carried_key else _lookup(table, *key)
                 seg = ts[start:end]
                 newest[start:end] = np.fmax.accumulate(np.concatenate([[base], seg[:-1]]))
                 carried_key, carried = key, np.fmax(newest[end - 1], seg[-1])
             out = emit(b, newest)
             if "file_id" in out.columns:
-                out = out.assign(file=out["file_id"].map(table["paths"])).drop(columns=["file_id"])
+                out = out.assign(file=out["file_id"].map(shared.value["paths"])).drop(columns=["file_id"])
             yield out
 
     return body.mapInPandas(per_partition, out_schema)

@@ -40,10 +40,13 @@ def catalogue_schema_profile(clean: DataFrame) -> DataFrame:
 def catalogue_repeated_ids(clean: DataFrame) -> DataFrame:
     """Ids on more than one cleaned row, with their rows and distinct rows (nulls equal).
 
-    Rows are first grouped on all columns, which collapses exact repeats with
-    partial aggregation; the second grouping then sees distinct rows only.
+    Ids occurring more than once are found first (a shuffle of ids only); only
+    their rows are then grouped on all columns, so the wide rows of the other
+    ids never cross the network.
     """
-    distinct = clean.groupBy(*clean.columns).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = clean.groupBy("id").agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > 1).select("id")
+    candidates = clean.join(repeated, "id", "left_semi")
+    distinct = candidates.groupBy(*clean.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
         distinct.groupBy("id")
         .agg(F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))

@@ -2,11 +2,22 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from kiln.plans.ratings_reports import late_ratings
 
 
-def test_late_ratings_match_running_max(spark, scratch):
+@pytest.fixture(params=["scan", "range-partitioned"])
+def route(request, monkeypatch):
+    from kiln.plans import arrival
+
+    if request.param == "range-partitioned":
+        monkeypatch.setattr(arrival, "MAX_RUNS", 1)
+        monkeypatch.setattr(arrival, "FALLBACK_PARTITIONS", 5)
+    return request.param
+
+
+def test_late_ratings_match_running_max(spark, scratch, route):
     rng = np.random.default_rng(7)
     frames = []
     for f in range(3):
