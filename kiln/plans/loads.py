@@ -50,15 +50,25 @@ def run_etl(
     ratings: DataFrame,
     target: str,
     mode: str = "replace",
+    jdbc: dict | None = None,
 ) -> DataFrame:
-    """Three raw sources in; ``movies``, ``ratings`` and ``load_audit`` tables out below ``target``.
+    """Three raw sources in; ``movies``, ``ratings`` and ``load_audit`` tables out.
+
+    Tables go to Parquet folders below ``target``, or with ``jdbc`` options
+    (``url``, ``user``, ``password``, ``driver``, ``batchsize``, ...) to database
+    tables of those names; ``target`` then keeps the staged films as Parquet.
 
     The films result is first written to a staging folder, which runs every
     parse and strict cast: a malformed record or bad catalogue value fails the
     job there, before any target is touched. Then ratings and films are
     written, and one audit row per table. Returns the films table as written.
     """
-    staging = f"{target.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+    base = target.rstrip("/")
+    staging = f"{base}/_staging-{uuid.uuid4().hex[:12]}"
+
+    def table(name: str) -> str:
+        return name if jdbc is not None else f"{base}/{name}"
+
     wiki = films.clean_wiki_films(films.wiki_records(wiki_raw))
     movies = films.movies_with_rating_counts(
         films.reconcile_films(wiki, films.clean_catalogue(catalogue_raw)), ratings
@@ -66,14 +76,15 @@ def run_etl(
     try:
         write_table(movies, staging, "replace")
         results = {
-            "ratings": bulk_load_ratings(ratings, f"{target}/ratings", mode),
-            "movies": write_observed(spark.read.parquet(staging), f"{target}/movies", mode),
+            "ratings": bulk_load_ratings(ratings, table("ratings"), mode, jdbc),
+            "movies": write_observed(spark.read.parquet(staging), table("movies"), mode, jdbc),
         }
         audit_mode = "append" if mode == "append" else "replace"
-        write_table(audit_rows(spark, results), f"{target}/load_audit", audit_mode)
+        write_table(audit_rows(spark, results), table("load_audit"), audit_mode, jdbc)
     finally:
-        remove_own_folder(spark, staging)
-    return spark.read.parquet(f"{target}/movies")
+        if jdbc is None:
+            remove_own_folder(spark, staging)
+    return spark.read.parquet(staging if jdbc is not None else table("movies"))
 
 
 def create_films_table(film_rows: DataFrame, target: str) -> DataFrame:

@@ -112,3 +112,19 @@ def test_versioned_upsert_is_idempotent(spark, scratch):
     assert multiset(loads.upsert_films(table, records, 2)) == first
     assert multiset(loads.upsert_films(table, records, 2)) == first
     assert table.versions() == [1, 2]
+
+
+def test_jdbc_rows_flatten_nested_columns(spark):
+    from kiln.sources.sinks import jdbc_ready
+
+    df = spark.createDataFrame([(1, ["a", "b"], None)], "id int, names array<string>, more array<string>")
+    out = jdbc_ready(df)
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["int", "string", "string"]
+    assert out.first() == (1, '["a","b"]', None)
+
+
+def test_unknown_write_mode_is_rejected(spark, scratch):
+    from kiln.sources.sinks import write_table
+
+    with pytest.raises(ValueError, match="unknown write mode"):
+        write_table(spark.createDataFrame([(1,)], "a int"), f"{scratch}/t", "upsert")
