@@ -54,7 +54,7 @@ def catalogue_repeated_ids(clean: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB, over the tables as views of the same names) -------------------
+# --- SQL stating the expected results (DuckDB, over the tables as views of the same names) ---
 
 # The cleaned catalogue's columns with their Spark SQL types.
 CLEAN_TYPES = {

@@ -161,7 +161,7 @@ def late_ratings(ratings: DataFrame, lateness_seconds: int = 86400) -> DataFrame
     return newest_before(arrived, LATE_SCHEMA, emit)
 
 
-# --- reference SQL (DuckDB, over the tables as views of the same names) -------------------
+# --- SQL stating the expected results (DuckDB, over the tables as views of the same names) ---
 
 _RATED_AT = """TIMESTAMP '1970-01-01 00:00:00' + to_seconds("timestamp")"""
 

@@ -190,7 +190,7 @@ def wiki_sparse_columns(records: DataFrame, threshold: float = 0.9) -> DataFrame
     return per_field.select("field", missing.alias("missing"), (missing < F.lit(threshold) * n).alias("kept"))
 
 
-# --- reference SQL (DuckDB, over the tables as views of the same names) -------------------
+# --- SQL stating the expected results (DuckDB, over the tables as views of the same names) ---
 
 def _path(key_sql: str) -> str:
     return f"""'$."' || replace({key_sql}, '"', '\\"') || '"'"""

@@ -1,4 +1,4 @@
-"""Reports without reference SQL, checked against plain Python, their laws, or held-out accuracy."""
+"""Reports without SQL for their results, checked against plain Python, their laws, or held-out accuracy."""
 
 import json
 
