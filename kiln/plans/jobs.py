@@ -441,7 +441,7 @@ def stream_films_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _stream_dirs(spark, "stream_films_upsert")
     streams.films_upsert(spark, data_dir, target, checkpoint, pattern="wiki_records.parquet")
     found = loads.VersionedTable(spark, target).read()
-    return found if found is not None else loads.merge_latest(None, loads.film_candidates(_records(spark, data_dir)).limit(0))
+    return found if found is not None else spark.createDataFrame([], loads.UPSERT_SCHEMA)
 
 
 def stream_movies_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

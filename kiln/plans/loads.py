@@ -192,6 +192,7 @@ def read_batched_ratings(spark: SparkSession, target: str) -> DataFrame:
 # --- latest-wins merge by title id ---------------------------------------------------
 
 UPSERT_COLUMNS = ["imdb_id", "seq", "fetched_at", "title", "box_office"]
+UPSERT_SCHEMA = "imdb_id string, seq bigint, fetched_at timestamp_ntz, title string, box_office double"
 
 
 def film_candidates(records: DataFrame) -> DataFrame:
