@@ -34,7 +34,8 @@ def _kind(type_name: Column) -> Column:
 def record_maps(doc: Column) -> tuple[Column, Column]:
     """The ``attrs`` and ``kinds`` maps of JSON object text; fails on anything but an object."""
     parsed = F.from_json(doc, "map<string,string>", {"mode": "FAILFAST"})
-    whole = F.rtrim(doc).endswith("}")
+    # The object must end the text, apart from JSON white space (space, tab, line breaks).
+    whole = doc.rlike(r"\}[ \t\n\r]*$")
     message = F.concat(F.lit("malformed JSON record: "), F.substring(F.coalesce(doc, F.lit("null")), 1, 200))
     attrs = F.when(parsed.isNull() | ~whole, F.raise_error(message)).otherwise(parsed)
     variants = F.from_json(doc, "map<string,variant>", {"mode": "FAILFAST"})

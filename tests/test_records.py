@@ -16,6 +16,11 @@ def test_parse_keeps_types_order_and_nulls(spark):
     assert row.kinds == {"a": "string", "b": "array", "c": "object", "d": "null", "e": "number", "Key ": "string"}
 
 
+def test_parse_accepts_trailing_json_white_space(spark):
+    rows = films.wiki_records(raw_records(spark, ['{"a": 1}\n', '\t{"b": "x"} \r\n'])).collect()
+    assert [r.attrs for r in rows] == [{"a": "1"}, {"b": "x"}]
+
+
 @pytest.mark.parametrize("bad", ['{"a": 1', "[1, 2]", "null", '"text"', '{"a": 1} trailing'])
 def test_parse_fails_on_malformed(spark, bad):
     # Made-up broken records for the test.
