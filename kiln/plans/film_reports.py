@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.operators.clean import filter_mismatch
@@ -116,3 +116,19 @@ def films_by_decade(movies: DataFrame, rating_columns: list[str], rating_values:
 def films_null_profile(film_rows: DataFrame) -> DataFrame:
     """Missing values per column of the films table, to watch what each source leaves empty."""
     return null_profile(film_rows)
+
+
+def top_rated_films(movies: DataFrame, rating_columns: list[str], rating_values: list[float],
+                    min_ratings: int = 50, n: int = 100) -> DataFrame:
+    """The ``n`` films with the highest mean rating among those with at least ``min_ratings`` ratings.
+
+    The mean comes from the per-value counts of the films table; ties go to the
+    film with more ratings, then the smaller catalogue id. An ordered limit, so
+    only a top-k is kept per partition.
+    """
+    total = sum((F.col(c) for c in rating_columns), F.lit(0))
+    weighted = sum((F.col(c) * F.lit(v) for c, v in zip(rating_columns, rating_values)), F.lit(0.0))
+    scored = movies.select("imdb_id", "kaggle_id", "title", total.alias("ratings"), (weighted / total).alias("mean_rating"))
+    order = [F.col("mean_rating").desc(), F.col("ratings").desc(), F.col("kaggle_id").asc(), F.col("imdb_id").asc()]
+    top = scored.filter(F.col("ratings") >= min_ratings).orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *scored.columns)

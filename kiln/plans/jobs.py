@@ -257,6 +257,12 @@ def films_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     return film_reports.films_by_decade(movies, films.RATING_COLUMNS, films.RATING_VALUES)
 
 
+def top_rated_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred best-rated films with at least fifty ratings."""
+    movies = films.movies_with_rating_counts(_films(spark, data_dir), read_ratings(spark, data_dir))
+    return film_reports.top_rated_films(movies, films.RATING_COLUMNS, films.RATING_VALUES)
+
+
 def films_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column of the films table."""
     return film_reports.films_null_profile(_films(spark, data_dir))

@@ -134,3 +134,16 @@ def test_upsert_job_equals_one_merge(spark, sf001):
     got = sorted(tuple(r) for r in jobs.films_upsert_latest(spark, sf001).collect())
     whole = loads.merge_latest(None, loads.film_candidates(jobs._records(spark, sf001)))
     assert got == sorted(tuple(r) for r in whole.collect())
+
+
+def test_top_rated_films_matches_pandas(spark, sf001):
+    movies = jobs.movies_with_rating_counts(spark, sf001).toPandas()
+    total = movies[films.RATING_COLUMNS].sum(axis=1)
+    weighted = sum(movies[c] * v for c, v in zip(films.RATING_COLUMNS, films.RATING_VALUES))
+    movies = movies.assign(ratings=total, mean_rating=weighted / total)
+    eligible = movies[movies.ratings >= 50].sort_values(
+        ["mean_rating", "ratings", "kaggle_id", "imdb_id"], ascending=[False, False, True, True]
+    ).head(100)
+    got = jobs.top_rated_films(spark, sf001).toPandas()
+    assert list(got["rank"]) == list(range(1, len(eligible) + 1))
+    assert list(zip(got.imdb_id, got.kaggle_id)) == list(zip(eligible.imdb_id, eligible.kaggle_id))

@@ -23,7 +23,8 @@ REPORTS = [
     "films_fill_report", "rating_value_counts", "rating_count_pivot", "ratings_describe",
     "ratings_histogram", "most_rated_films", "film_rating_summary", "user_activity",
     "ratings_by_month", "duplicate_ratings", "orphan_ratings", "unrated_films",
-    "approx_raters_per_film", "approx_rating_quartiles",
+    "approx_raters_per_film", "approx_rating_quartiles", "films_by_decade", "films_null_profile",
+    "top_rated_films",
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas",
