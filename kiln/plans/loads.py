@@ -121,8 +121,13 @@ def _batch_of(seconds: int) -> Column:
     return F.floor(F.col("timestamp") / F.lit(seconds)).cast("bigint")
 
 
+# Folder name Spark gives a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def batch_path(data: str, batch: int | None) -> str:
-    return f"{data}/batch-{'none' if batch is None else batch}"
+    """The partition folder of one batch below the data folder."""
+    return f"{data}/batch={NULL_PARTITION if batch is None else batch}"
 
 
 def batch_numbers(ratings: DataFrame, batch_seconds: int) -> list[int | None]:
@@ -145,37 +150,70 @@ def committed_batches(spark: SparkSession, progress: str) -> set[int | None]:
     return found
 
 
+def _wave_rows(ratings: DataFrame, wave: Sequence[int | None], batch_seconds: int) -> DataFrame:
+    """The rows of the batches in one wave, with their ``batch`` number.
+
+    A wave is either numbered batches or the no-timestamp batch alone, so its
+    condition on the raw column (a range, or a null test) reaches the Parquet
+    scan, which skips row groups outside it; the batch test then keeps exactly
+    the wave's rows.
+    """
+    ts = F.col("timestamp")
+    batch = _batch_of(batch_seconds)
+    if list(wave) == [None]:
+        return ratings_table(ratings.filter(ts.isNull())).withColumn("batch", batch)
+    lo, hi = min(wave) * batch_seconds, (max(wave) + 1) * batch_seconds
+    kept = ratings.filter((ts >= F.lit(lo)) & (ts < F.lit(hi))).filter(batch.isin(list(wave)))
+    return ratings_table(kept).withColumn("batch", batch)
+
+
+def _waves(pending: Sequence[int | None], size: int) -> list[list[int | None]]:
+    numbered = [b for b in pending if b is not None]
+    waves = [numbered[i:i + size] for i in range(0, len(numbered), size)]
+    return waves + ([[None]] if None in pending else [])
+
+
 def load_ratings_in_batches(
     ratings: DataFrame,
     target: str,
     batch_seconds: int = 30 * 86400,
     max_batches: int | None = None,
+    batches_per_write: int = 64,
 ) -> DataFrame:
     """Load ratings batch by batch, recording each committed batch, and resume where a run stopped.
 
-    Batches are fixed spans of ``timestamp`` (rows with no timestamp form their
-    own batch), so each batch's scan can skip row groups by their statistics.
-    A batch is written by overwriting only its own partition folder and is then
-    recorded in ``<target>/_progress``; a restart skips recorded batches and
-    rewrites any batch that was cut off, so every source row ends up in the
-    target exactly as often as it occurs. ``max_batches`` bounds the batches
-    loaded by this call. Returns the target's content.
+    Batches are fixed spans of ``timestamp``; rows with no timestamp form their
+    own batch. Pending batches are written in waves of up to
+    ``batches_per_write``: one scan of the source per wave, each batch into its
+    own partition folder by dynamic partition overwrite (rows without a
+    timestamp form a wave of their own), so a wave replaces
+    exactly its batches' folders and nothing else. After the wave commits, each
+    of its batches is recorded in ``<target>/_progress``. A restart skips
+    recorded batches and rewrites any batch of a wave that was cut off, so every
+    source row ends up in the target exactly as often as it occurs.
+    ``max_batches`` bounds the batches loaded by this call. Returns the
+    target's content.
     """
+    if batches_per_write < 1:
+        raise ValueError("batches_per_write must be at least 1")
     spark = ratings.sparkSession
     progress = f"{target.rstrip('/')}/_progress"
     data = f"{target.rstrip('/')}/data"
     done = committed_batches(spark, progress)
-    batched = ratings_table(ratings).withColumn("batch", _batch_of(batch_seconds))
     ids = batch_numbers(ratings, batch_seconds)
     pending = sorted((b for b in ids if b not in done), key=lambda b: (b is None, b))
     if max_batches is not None:
         pending = pending[:max_batches]
-    ts = F.col("timestamp")
-    for b in pending:
-        # A range on the raw column, so the scan can skip row groups by their statistics.
-        cond = ts.isNull() if b is None else (ts >= F.lit(b * batch_seconds)) & (ts < F.lit((b + 1) * batch_seconds))
-        write_table(batched.filter(cond).drop("batch"), batch_path(data, b), "replace")
-        create_marker(spark, f"{progress}/{_marker(b)}")
+    for wave in _waves(pending, batches_per_write):
+        (
+            _wave_rows(ratings, wave, batch_seconds)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(data)
+        )
+        for b in wave:
+            create_marker(spark, f"{progress}/{_marker(b)}")
     return read_batched_ratings(spark, target)
 
 

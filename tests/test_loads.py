@@ -1,5 +1,7 @@
 """Loads: replace and append, create-once, the whole job, quarantine, resumable batches and merges."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,12 +78,26 @@ def test_resume_after_stop_and_cut_off_batch(spark, sf001, scratch):
     # Simulate a crash midway through the next batch: some rows, no progress record.
     partial = loads.ratings_table(ratings).filter(F.floor(F.col("timestamp") / year) == nxt).limit(7)
     write_table(partial, loads.batch_path(f"{scratch}/data", nxt), "replace")
-    out = loads.load_ratings_in_batches(ratings, scratch, year)
+    # Small waves, so the resumed run takes several scans and writes.
+    out = loads.load_ratings_in_batches(ratings, scratch, year, batches_per_write=3)
     assert multiset(out) == multiset(loads.ratings_table(ratings))
     again = loads.load_ratings_in_batches(ratings, scratch, year)
     assert again.count() == ratings.count()
 
 
+def test_batched_load_keeps_null_timestamps_and_committed_folders(spark, odd_dir, scratch):
+    ratings = read_ratings(spark, odd_dir)
+    year = 365 * 86400
+    first = loads.load_ratings_in_batches(ratings, scratch, year, max_batches=2, batches_per_write=1)
+    kept = multiset(first)
+    out = loads.load_ratings_in_batches(ratings, scratch, year, batches_per_write=2)
+    assert multiset(out) == multiset(loads.ratings_table(ratings))
+    assert not Counter(kept) - Counter(multiset(out))
+    assert None in loads.committed_batches(spark, f"{scratch}/_progress") or ratings.filter(
+        F.col("timestamp").isNull()
+    ).count() == 0
+
+
 def test_merge_latest_any_batching(spark):
     docs = [
         film(imdb_link="tt1000001", title="a", **{"Box office": "$1 million"}),
