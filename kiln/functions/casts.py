@@ -13,15 +13,19 @@ def lenient_cast(text: Column, to: str) -> Column:
     return text.try_cast(to)
 
 
-def strict_cast(text: Column, to: str, name: str) -> Column:
+def strict_cast(text: Column, to: str, name: str, required: bool = False) -> Column:
     """Cast, failing the job when a non-null text is not a valid value.
 
-    Built from ``try_cast`` and ``raise_error`` so that it fails the same way
-    whether or not the session runs in ANSI mode.
+    With ``required`` a null text fails the job too, for columns that must be
+    present in every row. Built from ``try_cast`` and ``raise_error`` so that it
+    fails the same way whether or not the session runs in ANSI mode.
     """
     value = text.try_cast(to)
     message = F.concat(F.lit(f"cannot cast {name} to {to}: "), text)
-    return F.when(text.isNotNull() & value.isNull(), F.raise_error(message)).otherwise(value)
+    checked = F.when(text.isNotNull() & value.isNull(), F.raise_error(message))
+    if required:
+        checked = checked.when(text.isNull(), F.raise_error(F.lit(f"{name} is missing")))
+    return checked.otherwise(value)
 
 
 def strict_date(text: Column, fmt: str, name: str) -> Column:

@@ -124,6 +124,14 @@ def test_strict_cast_keeps_null(spark):
     assert [r[0] for r in df.select(strict_cast(F.col("v"), "bigint", "budget")).collect()] == [12, None]
 
 
+def test_required_strict_cast_fails_on_null(spark):
+    df = spark.createDataFrame([("12",), (None,)], "v string")
+    with pytest.raises(Exception, match="budget is missing"):
+        df.select(strict_cast(F.col("v"), "bigint", "budget", required=True)).collect()
+    ok = spark.createDataFrame([("12",), ("7",)], "v string")
+    assert [r[0] for r in ok.select(strict_cast(F.col("v"), "bigint", "budget", required=True)).collect()] == [12, 7]
+
+
 def test_epoch_to_timestamp_ignores_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
