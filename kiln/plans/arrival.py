@@ -26,6 +26,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kiln.session import shared_dir
+
 # The batch functions below run in Python workers; shipping this module by
 # value lets them run where the package is not installed. They use only
 # numpy and pandas.
@@ -78,7 +80,7 @@ def _run_maxima(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 # Largest run table shipped to the tasks (24 bytes per run). A scan has about
 # one run per task and file, so this covers inputs of tens of petabytes at the
 # default split size; beyond it the rows are first range-partitioned into
-# FALLBACK_PARTITIONS parts, which bounds the runs by that number.
+# FALLBACK_PARTITIONS parts and checkpointed, which bounds the runs by that number.
 MAX_RUNS = 4_000_000
 FALLBACK_PARTITIONS = 100_000
 
@@ -119,11 +121,18 @@ def newest_before(
     # One row per file: a metadata-sized table.
     paths = {r.file_id: r.file for r in keyed.select("file_id", "file").distinct().collect()}
     body = keyed.drop("file")
-    runs = body.select("file_id", "row", "timestamp").mapInPandas(_run_maxima, RUNS_SCHEMA)
-    if runs.count() > MAX_RUNS:
-        body = body.repartitionByRange(FALLBACK_PARTITIONS, "file_id", "row").sortWithinPartitions("file_id", "row")
-        runs = body.select("file_id", "row", "timestamp").mapInPandas(_run_maxima, RUNS_SCHEMA)
-    table = _earlier_maxima(runs.collect(), paths)
+    # One pass both checks the size bound and fetches the runs: at most one
+    # run more than the bound reaches the driver.
+    found = body.select("file_id", "row", "timestamp").mapInPandas(_run_maxima, RUNS_SCHEMA).limit(MAX_RUNS + 1).collect()
+    if len(found) > MAX_RUNS:
+        # Range bounds come from sampling, which can differ between executions,
+        # so the partitioned rows are computed once and saved (a reliable
+        # checkpoint in the shared folder); both passes then see the same runs.
+        shared_dir(spark)
+        ranged = body.repartitionByRange(FALLBACK_PARTITIONS, "file_id", "row").sortWithinPartitions("file_id", "row")
+        body = ranged.checkpoint(eager=True)
+        found = body.select("file_id", "row", "timestamp").mapInPandas(_run_maxima, RUNS_SCHEMA).collect()
+    table = _earlier_maxima(found, paths)
     shared = spark.sparkContext.broadcast({"table": table, "paths": paths})
 
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

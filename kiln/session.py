@@ -36,6 +36,9 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     found = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if found:
+        if not sc.getCheckpointDir():
+            # Register the configured folder, so DataFrame.checkpoint writes there.
+            sc.setCheckpointDir(found)
         return found.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
