@@ -86,31 +86,25 @@ def frequencies(df: DataFrame, column: str) -> DataFrame:
 def describe_numeric(df: DataFrame, column: str) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles of one column.
 
-    The column is first reduced to distinct values with counts (a distributed
-    partial aggregate, one scan); every statistic is then exact and computed
-    from that table, the deviation in two passes over it for stability. It
-    suits measures with a bounded set of values, such as ratings: the final
-    step holds one entry per distinct value in one task.
+    One aggregate over the column, every part partial on the map side: count,
+    mean and deviation merge Spark's numerically stable moment buffers, and the
+    exact quartiles merge per-partition tables of distinct values with counts,
+    so the final merge holds one entry per distinct value. It suits measures
+    with a bounded set of values, such as ratings.
     """
-    freq = frequencies(df, column).select(F.col("value").cast("double").alias("value"), "freq")
-    whole = Window.partitionBy()
-    with_mean = freq.withColumn(
-        "mean", F.sum(F.col("value") * F.col("freq")).over(whole) / F.sum("freq").over(whole)
-    )
-    n = F.coalesce(F.sum("freq"), F.lit(0)).cast("bigint")
-    quartiles = F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("freq"))
-    stats = with_mean.agg(
-        n.alias("n"),
-        F.first("mean").alias("mean"),
-        F.sum(F.col("freq") * (F.col("value") - F.col("mean")) ** 2).alias("ss"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        quartiles.alias("q"),
+    v = F.col(column).cast("double")
+    stats = df.agg(
+        F.count(v).cast("bigint").alias("n"),
+        F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("stddev"),
+        F.min(v).alias("min"),
+        F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
+        F.max(v).alias("max"),
     )
     return stats.select(
         "n",
         "mean",
-        F.when(F.col("n") >= 2, F.sqrt(F.col("ss") / (F.col("n") - 1))).alias("stddev"),
+        F.when(F.col("n") >= 2, F.col("stddev")).alias("stddev"),
         "min",
         F.col("q")[0].alias("q25"),
         F.col("q")[1].alias("q50"),
