@@ -133,25 +133,21 @@ def _edges(lo: Column, hi: Column) -> tuple[Column, Column]:
 def histogram(df: DataFrame, column: str, bins: int = 10, name: str = "ratings") -> DataFrame:
     """Equal-width histogram from minimum to maximum, every bin present, empty ones with 0.
 
-    If minimum equals maximum the range is widened by 0.5 each way. Values are
-    first reduced to distinct values with counts (one scan), and only that table
-    is binned; with no non-null value there are no rows.
+    If minimum equals maximum the range is widened by 0.5 each way. The extremes
+    come from one scalar subquery, computed once; values are then binned and counted in
+    a partial aggregate, so only one row per bin reaches the final step. With
+    no non-null value there are no rows.
     """
-    freq = frequencies(df, column).select(F.col("value").cast("double").alias("value"), "freq")
-    whole = Window.partitionBy()
-    lo, hi = _edges(F.min("value").over(whole), F.max("value").over(whole))
-    edged = freq.select("value", "freq", lo.alias("lo"), hi.alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / bins
-    counted = edged.groupBy(bin_of(F.col("value"), F.col("lo"), width, bins).alias("bin"), "lo", "hi").agg(
-        F.sum("freq").alias("n")
-    )
-    per_bin = counted.groupBy("lo", "hi").agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("m"))
-    return per_bin.select(
-        F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "lo", "hi", "m"
-    ).select(
+    values = df.select(F.col(column).cast("double").alias("value")).filter(F.col("value").isNotNull())
+    extremes = values.select(F.struct(F.min("value").alias("lo"), F.max("value").alias("hi"))).scalar()
+    lo, hi = _edges(extremes["lo"], extremes["hi"])
+    width = (hi - lo) / bins
+    counted = values.groupBy(bin_of(F.col("value"), lo, width, bins).alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    per_bin = counted.agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("m")).filter(F.size("m") > 0)
+    return per_bin.select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "m").select(
         "bin",
-        (F.col("lo") + (F.col("bin") - 1) * width).alias("bin_low"),
-        (F.col("lo") + F.col("bin") * width).alias("bin_high"),
+        (lo + (F.col("bin") - 1) * width).alias("bin_low"),
+        (lo + F.col("bin") * width).alias("bin_high"),
         F.coalesce(F.col("m")[F.col("bin")], F.lit(0)).cast("bigint").alias(name),
     )
 
