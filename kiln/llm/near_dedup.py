@@ -5,9 +5,10 @@ Poisson process with that rate, and each arrival hits a random place of the sign
 element that came first. Two texts agree in a place with the probability Jaccard similarity of their weighted elements.
 An element is dropped as soon as its next arrival is later than the last place's first one.
 
-Texts that share a band of places are candidates. They are verified by the exact share of common elements, in two
-steps that never list all pairs of a group: first each text against one leader per band, then only those
-texts that this left outside the band's main group, against the others there.
+Texts that share a band of places are candidates. They are verified by the exact share of common elements, but
+never all pairs of a group: each text is compared with one leader per band. Later steps compare texts that still
+are in different groups with other leaders, among texts that share two bands. Only the groups matter, so
+one verified link into a group is enough for each text.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from kiln.sources.tables import read_table
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 26, 7
+# Rounds of leaders; each is linear in the documents and finds most of what the rounds before it left apart.
+STEPS = 4
 
 
 def elements(texts: list[str], words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,8 +122,27 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, similarity: float)
     return both.filter(common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
+def _tried_pairs(texts: DataFrame, labels: DataFrame | None, step: int, similarity: float) -> DataFrame:
+    """Pair each text with one leader in each of its buckets, unless they are known to be in one group.
+
+    A bucket of step 0 shares one band; one of a later step shares two, so its texts are much more alike.
+    """
+    bands = F.size("bands")
+    near = F.transform("bands", lambda b, k: F.xxhash64(b, F.get("bands", (k + step) % bands)))
+    placed = texts if labels is None else texts.join(labels, "id", "left")
+    label = F.lit(None).cast("long") if labels is None else F.col("label")
+    placed = placed.select("id", "size", F.coalesce(label, "id").alias("label"), F.explode(near if step else "bands").alias("bucket"))
+    turn = F.xxhash64("id", F.lit(step)) if step else F.col("id")  # another leader in each step
+    leads = placed.groupBy("bucket").agg(F.min_by(F.struct("id", "size", "label"), turn).alias("lead"), F.count("*").alias("n"))
+    leads = settled(leads.filter("n > 1").drop("n"), "leaders")
+    tried = placed.join(leads, "bucket").filter("label <> lead.label")
+    low, high = F.least("size", "lead.size"), F.greatest("size", "lead.size")  # too unequal sets can't be similar
+    return tried.filter(low >= similarity * high).select(F.col("lead.id").alias("a"), F.col("id").alias("b")).distinct()
+
+
 def near_groups(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, similarity: float = SIMILARITY
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, similarity: float = SIMILARITY,
+    steps: int = STEPS,
 ) -> DataFrame:
     """Group documents that are linked by similar texts; one row per document.
 
@@ -137,30 +159,18 @@ def near_groups(
     sketches = sketches.withColumn("alone", F.coalesce(alone, F.lit(-1)))
     same = settled(sketches.groupBy(*keys).agg(F.min("id").alias("first"), F.first("bands").alias("bands")), "same-elements")
 
-    members = same.select(F.col("first").alias("id"), "size", F.explode("bands").alias("band"))
-    leads = members.groupBy("band").agg(F.min("id").alias("lead"), F.min_by("size", "id").alias("lead_size"), F.count("*").alias("n"))
-    leads = settled(leads.filter("n > 1").drop("n"), "band-leaders")
-    members = settled(members.join(leads, "band"), "band-members")
-    close = lambda x, y: F.least(x, y) >= similarity * F.greatest(x, y)  # else the sets can't be similar enough
-
-    tried = members.filter("id <> lead").filter(close(F.col("size"), F.col("lead_size")))
-    pairs = settled(tried.select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
-    links = settled(_verified(pairs, rows, words, similarity), "links")
-    labels = settled(components(links), "labels")
-
-    # A band's texts outside its main group may still be like one that isn't the leader.
-    placed = members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    placed = settled(placed, "labelled-members")
-    sizes = placed.groupBy("band", "label").count()
-    main = settled(sizes.groupBy("band").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("n"))
-                   .filter("n > 1").drop("n"), "main-groups")
-    open_members = placed.filter("id <> lead").join(main, "band")
-    outside = open_members.filter("label <> main").select("band", F.col("id").alias("a"), F.col("size").alias("a_size"), F.col("label").alias("a_label"))
-    others = open_members.select("band", F.col("id").alias("b"), "size", "label", "main")
-    more = outside.join(others, "band").filter("label <> a_label and (label = main or a < b)").filter(close(F.col("size"), F.col("a_size")))
-    more = settled(more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    links = links.union(_verified(more, rows, words, similarity)) if not more.isEmpty() else links
-    labels = settled(components(links), "labels") if not more.isEmpty() else labels
+    texts = same.select(F.col("first").alias("id"), "size", "bands")
+    links, labels = None, None
+    for step in range(steps):
+        pairs = settled(_tried_pairs(texts, labels, step, similarity), "pairs")
+        if step == 0:
+            # Texts that share no band with any other take no part in the later steps.
+            banded = texts.select("id", F.explode("bands").alias("band"))
+            shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+            texts = settled(texts.join(banded.join(shared, "band").select("id").distinct(), "id"), "banded-texts")
+        found = _verified(pairs, rows, words, similarity)
+        links = settled(found if links is None else found.union(links), "links")
+        labels = settled(components(links), "labels")
 
     known = same.drop("bands").join(labels, F.col("first") == F.col("id"), "left")
     known = settled(known.select(*keys, F.coalesce("label", "first").alias("group_id")), "groups-by-elements")
