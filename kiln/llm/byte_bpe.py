@@ -26,8 +26,10 @@ from kiln.sources.tables import read_table
 # Splits a text into pieces that are encoded separately; public pattern of the rank files.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-# Pieces and token pairs that a Python worker remembers before it starts over; some 200 MB.
-REMEMBERED = 1_000_000
+# Pieces and token pairs that a Python worker remembers before it starts over; some 150 MB.
+REMEMBERED = 600_000
+# Texts whose ids are handed on together.
+ROWS_AT_ONCE = 500
 
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:
@@ -130,6 +132,10 @@ class PrefixEncoder:
                     known[p] = self.encode_piece(p)
             return b"".join([known[p] for p in found])
 
+    def decode(self, ids: bytes) -> bytes:
+        """The bytes that packed ids stand for."""
+        return b"".join([self.by_id[i] for i in np.frombuffer(ids, "<u4").tolist()])
+
 
 _ENCODERS: dict[int, PrefixEncoder] = {}
 
@@ -147,31 +153,40 @@ def rank_lines(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("t"))
+
+
+def encode_texts(
+    docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False
+) -> DataFrame:
     """Encode every whole text; returns the id and ``ids``, the token ids packed as little-endian 32-bit numbers.
 
-    Null and empty texts give no ids. ``ranks`` is the content of a rank file.
+    With ``decoded``, the bytes that the ids stand for are added, to check the round trip. Null and empty texts
+    give no ids. ``ranks`` is the content of a rank file.
     """
     held = docs.sparkSession.sparkContext.broadcast(ranks)  # under 1 MB
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(hash(held.value), held.value)
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "ids": [encoder.encode(t) for t in batch["t"]]})
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.iloc[at : at + ROWS_AT_ONCE]
+                found = pd.DataFrame({"id": part["id"], "ids": [encoder.encode(t) for t in part["t"]]})
+                yield found.assign(decoded=found["ids"].map(encoder.decode)) if decoded else found
 
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("t"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(encode, f"id {id_type}, ids binary").withColumnRenamed("id", id_col)
+    rows = _texts(docs, id_col, text_col)
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, ids binary" + ", decoded binary" * decoded
+    return rows.mapInPandas(encode, schema).withColumnRenamed("id", id_col)
 
 
-def decode_texts(encoded: DataFrame, ranks: bytes, ids_col: str = "ids") -> DataFrame:
-    """Add ``decoded``, the bytes of the packed ids in ``ids_col``."""
+def decode_ids(encoded: DataFrame, ranks: bytes, ids_col: str = "ids") -> DataFrame:
+    """Add ``decoded``, the bytes that the packed ids in ``ids_col`` stand for."""
     held = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     @F.pandas_udf("binary")
     def decode(column: pd.Series) -> pd.Series:
-        tokens = _encoder(hash(held.value), held.value).by_id
-        return column.map(lambda ids: b"".join([tokens[i] for i in np.frombuffer(ids, "<u4").tolist()]))
+        return column.map(_encoder(hash(held.value), held.value).decode)
 
     return encoded.withColumn("decoded", decode(ids_col))
 
@@ -185,4 +200,4 @@ def token_digests(encoded: DataFrame, id_col: str = "doc_id") -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents, decode them again and return the digests of both."""
     ranks = rank_lines()
-    return token_digests(decode_texts(encode_texts(read_table(spark, folder, "documents"), ranks), ranks))
+    return token_digests(encode_texts(read_table(spark, folder, "documents"), ranks, decoded=True))
