@@ -7,6 +7,7 @@ attention picks the words that matter, and a text is as toxic as its worst windo
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,18 +30,26 @@ STEPS, BATCH, RATE = 260, 256, 0.02
 
 def word_slots(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hash slots of each word, its first 3, 4 and 5 and its last 3 characters, and the number of its text."""
+    parts = [(start, *_chunk_slots(texts[start:end])) for start, end in chunks(texts, 1 << 20)]
+    return np.concatenate([slots for _, slots, _ in parts]), np.concatenate([owner + start for start, _, owner in parts])
+
+
+def _chunk_slots(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     codes, text_starts = code_points(texts)
     starts, ends = word_bounds(codes)
     spans = [(starts, ends)] + [(starts, np.minimum(starts + k, ends)) for k in (3, 4, 5)] + [(np.maximum(ends - 3, starts), ends)]
     slots = [mixed(span_hashes(codes, a, b) + np.uint64(kind)) >> np.uint64(64 - SLOT_BITS) for kind, (a, b) in enumerate(spans)]
-    return np.stack(slots, axis=1).astype(np.int64), np.searchsorted(text_starts, starts, "right") - 1
+    return np.stack(slots, axis=1).astype(np.int32), np.searchsorted(text_starts, starts, "right") - 1
 
 
 def slot_odds(slots: np.ndarray, owner: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Log-odds of each slot by the number of toxic and clean texts that hold it, drawn to 0 where few do."""
-    held = np.unique(owner[:, None] * (1 << SLOT_BITS) + slots)
-    text, slot = held >> SLOT_BITS, held & ((1 << SLOT_BITS) - 1)
-    bad, all_texts = np.bincount(slot, toxic[text], 1 << SLOT_BITS), np.bincount(slot, minlength=1 << SLOT_BITS)
+    bad, all_texts = np.zeros(1 << SLOT_BITS), np.zeros(1 << SLOT_BITS)
+    for column in slots.T:
+        held = np.unique(owner * (1 << SLOT_BITS) + column)
+        text, slot = held >> SLOT_BITS, held & ((1 << SLOT_BITS) - 1)
+        bad += np.bincount(slot, toxic[text], 1 << SLOT_BITS)
+        all_texts += np.bincount(slot, minlength=1 << SLOT_BITS)
     share = toxic.mean()
     odds = np.log((bad + 4 * share) / (all_texts - bad + 4 * (1 - share)) * (1 - share) / share)
     return (odds * all_texts / (all_texts + 4)).astype(np.float32)
@@ -137,8 +146,8 @@ def worst_windows(network: Network, odds: np.ndarray, owner: np.ndarray, texts:
     """Highest logit among all windows of each text; minus infinity without a word."""
     start, length = window_words(owner, texts)
     worst = np.full(texts, -np.inf)
-    for at in range(0, len(start), 2048):
-        first, some = start[at : at + 2048], length[at : at + 2048]
+    for at in range(0, len(start), 1024):
+        first, some = start[at : at + 1024], length[at : at + 1024]
         index = np.minimum(first[:, None] + np.arange(min(WINDOW, some.max())), len(odds) - 1)
         np.maximum.at(worst, owner[first], network.read(odds[index], some)[0])
     return worst
@@ -191,9 +200,15 @@ def learn_from_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     picked = [known.filter(F.col("toxic") == side).orderBy(*order).limit(2 * most) for side, most in ((1, TOXIC_TEXTS), (0, CLEAN_TEXTS))]
     texts = docs.select(id_col, F.col(text_col).alias("t")).filter(F.length("t").between(1, SAMPLE_CHARS))
     rows = settled(texts.join(F.broadcast(picked[0].union(picked[1])), id_col), "labelled-texts")  # at most 10,000 ids
-    sample = [rows.filter(F.col("toxic") == side).orderBy(*order).limit(most).toPandas() for side, most in ((1, TOXIC_TEXTS), (0, CLEAN_TEXTS))]
-    sample = pd.concat(sample).sample(frac=1, random_state=1)
-    return learn(sample["t"].tolist(), sample["toxic"].to_numpy(np.float64))
+    sample = [rows.filter(F.col("toxic") == side).orderBy(*order).limit(most) for side, most in ((1, TOXIC_TEXTS), (0, CLEAN_TEXTS))]
+
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        texts = pd.concat([pd.DataFrame({"h": [], "t": [], "toxic": []}), *batches]).sort_values("h")
+        yield pd.DataFrame({"model": [pickle.dumps(learn(texts["t"].tolist(), texts["toxic"].to_numpy(np.float64)))]})
+
+    # The sample is small and bounded; one task learns from it and sends back some 1 MB.
+    together = sample[0].union(sample[1]).select(F.xxhash64(id_col).alias("h"), "t", "toxic").repartition(1)
+    return pickle.loads(together.mapInPandas(train, "model binary").first()["model"])
 
 
 def score_texts(docs: DataFrame, model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
