@@ -8,7 +8,7 @@ from functools import cache
 import numpy as np
 
 # Characters that are worked on at once; a longer text is worked on alone.
-CHUNK_CHARS = 1 << 21
+CHUNK_CHARS = 1 << 20
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 
 
@@ -68,7 +68,7 @@ def word_bounds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span's characters, the same wherever the span stands."""
-    up, down = _powers(max(21, int(len(codes)).bit_length()))
+    up, down = _powers(max(20, int(len(codes)).bit_length()))
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * up[: len(codes)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * down[starts])
