@@ -7,10 +7,19 @@ from pyspark.sql import functions as F
 
 EPOCH = "1970-01-01 00:00:00"
 
+# Plain decimal numbers. A cast alone also takes type suffixes (12f), hexadecimal floats and NaN.
+PLAIN_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+NUMBER_TYPES = {"double", "float", "bigint", "int"}
+
+
+def _value(text: Column, to: str) -> Column:
+    value = text.try_cast(to)
+    return F.when(text.rlike(PLAIN_NUMBER), value) if to in NUMBER_TYPES else value
+
 
 def lenient_cast(text: Column, to: str) -> Column:
     """Cast, giving null for text that is not a valid value."""
-    return text.try_cast(to)
+    return _value(text, to)
 
 
 def strict_cast(text: Column, to: str, name: str, required: bool = False) -> Column:
@@ -20,7 +29,7 @@ def strict_cast(text: Column, to: str, name: str, required: bool = False) -> Col
     present in every row. Built from ``try_cast`` and ``raise_error`` so that it
     fails the same way whether or not the session runs in ANSI mode.
     """
-    value = text.try_cast(to)
+    value = _value(text, to)
     message = F.concat(F.lit(f"cannot cast {name} to {to}: "), text)
     checked = F.when(text.isNotNull() & value.isNull(), F.raise_error(message))
     if required:

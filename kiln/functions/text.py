@@ -21,13 +21,14 @@ TITLE_ID = r"tt[0-9]{7,}"
 STRING, ARRAY, OBJECT, NUMBER, BOOLEAN, NULL = "string", "array", "object", "number", "boolean", "null"
 
 
-def join_list_text(text: Column, kind: Column) -> Column:
+def join_list_text(text: Column, kind: Column, others: bool = False) -> Column:
     """A text cell: a JSON string as itself, a list of strings joined by single spaces.
 
-    Null, absent and other kinds of value give null.
+    Null and absent values give null, and so do other kinds of value unless ``others`` asks for their JSON text.
     """
     joined = F.array_join(F.from_json(text, "array<string>"), " ")
-    return F.when(kind == STRING, text).when(kind == ARRAY, joined)
+    found = F.when(kind == STRING, text).when(kind == ARRAY, joined)
+    return found.when(kind != NULL, text) if others else found
 
 
 def as_string_array(text: Column, kind: Column) -> Column:

@@ -25,7 +25,7 @@ from kiln.functions.text import TITLE_ID, as_string_array, extract_title_id, joi
 from kiln.operators.clean import dedup_keep_first, drop_rows_where, fill_from_fallback
 from kiln.operators.reconcile import attach_counts, count_values, join_suffixed, value_label
 from kiln.operators.records import filter_key_presence, fold_keys, kind_of, merge_alias_keys, value_of
-from kiln.sources.records import parse_records, spread_for_parsing
+from kiln.sources.records import parse_records
 
 # A record describes a film when it names a director, carries a title link and
 # is not a series.
@@ -89,7 +89,7 @@ FILM_COLUMNS = [
 
 def wiki_records(raw: DataFrame) -> DataFrame:
     """Raw ``seq, fetched_at, doc`` rows parsed into ``attrs`` and ``kinds``; malformed text fails the job."""
-    return parse_records(spread_for_parsing(raw), keep=("seq", "fetched_at"))
+    return parse_records(raw, keep=("seq", "fetched_at"))
 
 
 def present_films(records: DataFrame) -> DataFrame:
@@ -122,12 +122,12 @@ def budget_text(attrs: str = "attrs", kinds: str = "kinds") -> Column:
 
 def release_date_text() -> Column:
     """Merged release-date text; needs :func:`with_aliases`."""
-    return join_list_text(F.col("release_date_text"), F.col("release_date_text_kind"))
+    return join_list_text(F.col("release_date_text"), F.col("release_date_text_kind"), others=True)
 
 
 def running_time_text() -> Column:
     """Merged running-time text; needs :func:`with_aliases`."""
-    return join_list_text(F.col("running_time_text"), F.col("running_time_text_kind"))
+    return join_list_text(F.col("running_time_text"), F.col("running_time_text_kind"), others=True)
 
 
 def _list(field: str) -> Column:
@@ -186,9 +186,9 @@ def clean_catalogue(catalogue: DataFrame) -> DataFrame:
     def guarded(c: str) -> Column:
         return F.when(adult_ok, F.col(c))
 
-    return kept.select(
+    typed = [
         strict_cast(guarded("id"), "bigint", "id").alias("id"),
-        "imdb_id", "title", "original_title", "tagline", "belongs_to_collection",
+        *map(F.col, ["imdb_id", "title", "original_title", "tagline", "belongs_to_collection"]),
         strict_cast(guarded("budget"), "bigint", "budget").alias("budget"),
         lenient_cast(F.col("revenue"), "double").alias("revenue"),
         lenient_cast(F.col("runtime"), "double").alias("runtime"),
@@ -197,9 +197,11 @@ def clean_catalogue(catalogue: DataFrame) -> DataFrame:
         lenient_cast(F.col("vote_average"), "double").alias("vote_average"),
         lenient_cast(F.col("vote_count"), "bigint").alias("vote_count"),
         flag_true(F.col("video")).alias("video"),
-        "genres", "original_language", "overview", "spoken_languages", "production_companies",
-        "production_countries", "homepage", "poster_path", "status",
-    )
+        *map(F.col, ["genres", "original_language", "overview", "spoken_languages", "production_companies"]),
+        *map(F.col, ["production_countries", "homepage", "poster_path", "status"]),
+    ]
+    # A one-row generator: no later filter can slip below the strict casts and spare a bad row from them.
+    return kept.select(F.inline(F.array(F.struct(*typed))))
 
 
 def joined_pairs(wiki: DataFrame, catalogue: DataFrame) -> DataFrame:

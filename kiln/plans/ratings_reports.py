@@ -18,8 +18,8 @@ from kiln.operators.profile import describe_numeric, histogram
 from kiln.operators.reconcile import count_values
 from kiln.plans.films import RATING_VALUES
 
-# Relative standard deviation asked of the distinct-rater sketch.
-RATERS_RSD = 0.01
+# 2^12 registers estimate distinct raters within about 2%; small films take far less room.
+RATERS_SKETCH_BITS = 12
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
@@ -114,11 +114,11 @@ def unrated_films(film_rows: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def approx_raters_per_film(ratings: DataFrame, rsd: float = RATERS_RSD) -> DataFrame:
-    """Estimated distinct raters per film from a HyperLogLog++ sketch, bounded by 1 and the film's rows."""
+def approx_raters_per_film(ratings: DataFrame, sketch_bits: int = RATERS_SKETCH_BITS) -> DataFrame:
+    """Estimated distinct raters per film from a HyperLogLog sketch that starts small, bounded by 1 and the film's rows."""
     return _rated(ratings).groupBy("movieId").agg(
         F.greatest(
-            F.lit(1), F.least(F.approx_count_distinct("userId", rsd), F.count(F.lit(1)))
+            F.lit(1), F.least(F.hll_sketch_estimate(F.hll_sketch_agg("userId", F.lit(sketch_bits))), F.count(F.lit(1)))
         ).cast("bigint").alias("raters_estimate")
     )
 

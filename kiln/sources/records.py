@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from kiln.functions.text import ARRAY, BOOLEAN, NULL, NUMBER, OBJECT, STRING
 
 
+# JSON as the standard has it; bad text fails the job.
+STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _kind(type_name: Column) -> Column:
     return (
         F.when(type_name == "STRING", F.lit(STRING))
@@ -33,27 +37,16 @@ def _kind(type_name: Column) -> Column:
 
 def record_maps(doc: Column) -> tuple[Column, Column]:
     """The ``attrs`` and ``kinds`` maps of JSON object text; fails on anything but an object."""
-    parsed = F.from_json(doc, "map<string,string>", {"mode": "FAILFAST"})
-    # The object must end the text, apart from JSON white space (space, tab, line breaks).
-    whole = doc.rlike(r"\}[ \t\n\r]*$")
+    # The text must be the first of exactly two items, so anything after the object is found.
+    items = F.from_json(F.concat(F.lit("["), doc, F.lit(",{}]")), "array<map<string,string>>", STRICT)
     message = F.concat(F.lit("malformed JSON record: "), F.substring(F.coalesce(doc, F.lit("null")), 1, 200))
-    attrs = F.when(parsed.isNull() | ~whole, F.raise_error(message)).otherwise(parsed)
+    sound = F.coalesce((F.size(items) == 2) & F.get(items, F.lit(0)).isNotNull(), F.lit(False))
+    attrs = F.when(sound, F.get(items, F.lit(0))).otherwise(F.raise_error(message))
     variants = F.from_json(doc, "map<string,variant>", {"mode": "FAILFAST"})
     kinds = F.transform_values(variants, lambda _k, v: _kind(F.schema_of_variant(v)))
     return attrs, kinds
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Deal rows round-robin over the session's cores when the input has fewer splits than that.
-
-    Parsing is CPU-heavy per row; a source stored as a few large row groups
-    would otherwise be parsed by a few tasks. Inputs with enough splits are
-    left as they are, so large scans gain no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def parse_records(df: DataFrame, doc: str = "doc", keep: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Parse a column of JSON object text into ``attrs`` and ``kinds`` maps, keeping the listed columns.
 
@@ -88,10 +81,11 @@ def read_json_array(spark: SparkSession, path: str) -> DataFrame:
     use :func:`read_json_lines`. Files are ordered by path, then position.
     """
     raw = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("path"), "value")
-    items = raw.select(
-        "path",
-        F.posexplode(F.from_json("value", "array<string>", {"mode": "FAILFAST"})).alias("seq", "doc"),
-    )
+    # As for records: the array must be the first of exactly two items.
+    both = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit(",[]]")), "array<array<string>>", STRICT)
+    sound = F.coalesce((F.size(both) == 2) & F.get(both, F.lit(0)).isNotNull(), F.lit(False))
+    array = F.when(sound, F.get(both, F.lit(0))).otherwise(F.raise_error(F.concat(F.lit("malformed JSON array: "), "path")))
+    items = raw.select("path", F.posexplode(array).alias("seq", "doc"))
     checked = items.withColumn(
         "doc",
         F.when(F.col("doc").isNull(), F.raise_error(F.concat(F.lit("malformed JSON array: "), "path"))).otherwise(
