@@ -130,24 +130,58 @@ def batch_path(data: str, batch: int | None) -> str:
     return f"{data}/batch={NULL_PARTITION if batch is None else batch}"
 
 
-def batch_numbers(ratings: DataFrame, batch_seconds: int) -> list[int | None]:
-    """The batch numbers present in the ratings: one per span of time, a schema-sized list."""
-    rows = ratings.select(_batch_of(batch_seconds).alias("batch")).distinct().collect()
-    return [r["batch"] for r in rows]
+def batch_contents(ratings: DataFrame, batch_seconds: int) -> dict[int | None, str]:
+    """What each batch of the ratings holds, as ``rows_sum``: its row count and the sum of its rows' hashes.
+
+    One partial aggregate; the driver gets one row per span of time.
+    """
+    columns = ["userId", "movieId", "rating", "timestamp"]
+    # Hashes skip nulls, so where they stand is hashed as well.
+    row = F.xxhash64(*columns, *[F.isnull(c) for c in columns]).cast("decimal(20,0)")
+    found = ratings.groupBy(_batch_of(batch_seconds).alias("batch")).agg(F.count("*").alias("n"), F.sum(row).alias("total"))
+    return {r["batch"]: f"{r['n']}_{r['total']}" for r in found.collect()}
 
 
-def _marker(batch: int | None) -> str:
-    return f"batch-{'none' if batch is None else batch}.done"
+OPEN = "open"
 
 
-def committed_batches(spark: SparkSession, progress: str) -> set[int | None]:
-    """Batch numbers recorded as committed: one marker file per batch in the progress folder."""
-    found = set()
-    for name in list_names(spark, progress):
-        if name.startswith("batch-") and name.endswith(".done"):
-            tag = name[len("batch-"):-len(".done")]
-            found.add(None if tag == "none" else int(tag))
-    return found
+class LoadProgress:
+    """The records of a batched load: empty files whose names say what became of each batch.
+
+    A record is never changed. The one with the highest number counts: it holds the
+    batch's content once that is written, or ``open`` while the batch is not to be trusted.
+    """
+
+    def __init__(self, spark: SparkSession, target: str):
+        self.spark = spark
+        self.folder = f"{target.rstrip('/')}/_progress"
+
+    def latest(self) -> dict[int | None, tuple[int, str]]:
+        """Number and state of the newest record of each batch."""
+        found: dict[int | None, tuple[int, str]] = {}
+        for name in list_names(self.spark, self.folder):
+            if name.startswith("batch."):
+                _, tag, number, state = name.split(".")
+                batch = None if tag == "none" else int(tag)
+                found[batch] = max(found.get(batch, (0, "")), (int(number), state))
+        return found
+
+    def committed(self) -> dict[int | None, str]:
+        """Content of each batch that is completely written."""
+        return {batch: state for batch, (_, state) in self.latest().items() if state != OPEN}
+
+    def record(self, states: dict[int | None, str]) -> None:
+        latest = self.latest()
+        for batch, state in states.items():
+            tag, number = "none" if batch is None else batch, latest.get(batch, (0, ""))[0] + 1
+            create_marker(self.spark, f"{self.folder}/batch.{tag}.{number}.{state}")
+
+    def hold_span(self, seconds: int) -> None:
+        """Record the batches' span of time; fails if the target was loaded with another one."""
+        held = {n for n in list_names(self.spark, self.folder) if n.startswith("span.")}
+        if held - {f"span.{seconds}"}:
+            raise ValueError(f"the target was loaded in batches of another span: {sorted(held)}, not {seconds} seconds")
+        create_marker(self.spark, f"{self.folder}/span.{seconds}")
 
 
 def _wave_rows(ratings: DataFrame, wave: Sequence[int | None], batch_seconds: int) -> DataFrame:
@@ -174,11 +208,7 @@ def _waves(pending: Sequence[int | None], size: int) -> list[list[int | None]]:
 
 
 def load_ratings_in_batches(
-    ratings: DataFrame,
-    target: str,
-    batch_seconds: int = 30 * 86400,
-    max_batches: int | None = None,
-    batches_per_write: int = 64,
+    ratings: DataFrame, target: str, batch_seconds: int = 30 * 86400, batches_per_write: int = 64
 ) -> DataFrame:
     """Load ratings batch by batch, recording each committed batch, and resume where a run stopped.
 
@@ -187,39 +217,40 @@ def load_ratings_in_batches(
     ``batches_per_write``: one scan of the source per wave, each batch into its
     own partition folder by dynamic partition overwrite (rows without a
     timestamp form a wave of their own), so a wave replaces
-    exactly its batches' folders and nothing else. After the wave commits, each
-    of its batches is recorded in ``<target>/_progress``. A restart skips
-    recorded batches and rewrites any batch of a wave that was cut off, so every
-    source row ends up in the target exactly as often as it occurs.
-    ``max_batches`` bounds the batches loaded by this call. Returns the
-    target's content.
+    exactly its batches' folders and nothing else.
+
+    After the wave, the content of each of its batches is recorded. A later run
+    skips batches whose recorded content is still that of the source, and writes
+    all others anew: those never written, those of a wave that was cut off, and
+    those that have got other rows since. Batches that the source no longer has leave the
+    target. So every source row ends up in the target exactly as often as it
+    occurs. A target keeps its span; another ``batch_seconds`` is an error.
+    Returns the target's content.
     """
     if batches_per_write < 1:
         raise ValueError("batches_per_write must be at least 1")
     spark = ratings.sparkSession
-    progress = f"{target.rstrip('/')}/_progress"
-    data = f"{target.rstrip('/')}/data"
-    done = committed_batches(spark, progress)
-    ids = batch_numbers(ratings, batch_seconds)
-    pending = sorted((b for b in ids if b not in done), key=lambda b: (b is None, b))
-    if max_batches is not None:
-        pending = pending[:max_batches]
+    progress = LoadProgress(spark, target)
+    progress.hold_span(batch_seconds)
+    wanted, done = batch_contents(ratings, batch_seconds), progress.committed()
+    pending = sorted((b for b in wanted if done.get(b) != wanted[b]), key=lambda b: (b is None, b))
+    progress.record({b: OPEN for b in done if b not in wanted})
     for wave in _waves(pending, batches_per_write):
+        progress.record({b: OPEN for b in wave if b in done})
         (
             _wave_rows(ratings, wave, batch_seconds)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch")
-            .parquet(data)
+            .parquet(f"{target.rstrip('/')}/data")
         )
-        for b in wave:
-            create_marker(spark, f"{progress}/{_marker(b)}")
+        progress.record({b: wanted[b] for b in wave})
     return read_batched_ratings(spark, target)
 
 
 def read_batched_ratings(spark: SparkSession, target: str) -> DataFrame:
     """The committed content of a batched ratings load."""
-    done = committed_batches(spark, f"{target.rstrip('/')}/_progress")
+    done = LoadProgress(spark, target).committed()
     data = f"{target.rstrip('/')}/data"
     if not done:
         return spark.createDataFrame([], "userId bigint, movieId bigint, rating double, timestamp bigint, rated_at timestamp_ntz")

@@ -1,7 +1,5 @@
 """Loads: replace and append, create-once, the whole job, quarantine, resumable batches and merges."""
 
-from collections import Counter
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,34 +66,66 @@ def test_quarantine_law(spark, odd_dir, scratch):
     assert good.filter(F.col("rating").isNull() | F.col("userId").isNull()).count() == 0
 
 
+YEAR = 365 * 86400
+
+
+def first_batches(ratings, n):
+    """The ratings of the first ``n`` yearly batches: what a run that stopped there has loaded."""
+    numbers = sorted(b for b in loads.batch_contents(ratings, YEAR) if b is not None)
+    return ratings.filter(F.floor(F.col("timestamp") / YEAR).isin(numbers[:n])), numbers
+
+
 def test_resume_after_stop_and_cut_off_batch(spark, sf001, scratch):
     ratings = read_ratings(spark, sf001)
-    year = 365 * 86400
-    loads.load_ratings_in_batches(ratings, scratch, year, max_batches=4)
-    done = loads.committed_batches(spark, f"{scratch}/_progress")
-    assert len(done) == 4
-    nxt = min(b for b in loads.batch_numbers(ratings, year) if b not in done)
-    # Simulate a crash midway through the next batch: some rows, no progress record.
-    partial = loads.ratings_table(ratings).filter(F.floor(F.col("timestamp") / year) == nxt).limit(7)
-    write_table(partial, loads.batch_path(f"{scratch}/data", nxt), "replace")
+    loaded, numbers = first_batches(ratings, 4)
+    loads.load_ratings_in_batches(loaded, scratch, YEAR)
+    before = loads.LoadProgress(spark, scratch).latest()
+    assert sorted(before) == numbers[:4]
+    # A crash midway through the next batch: some rows, no record.
+    partial = loads.ratings_table(ratings).filter(F.floor(F.col("timestamp") / YEAR) == numbers[4]).limit(7)
+    write_table(partial, loads.batch_path(f"{scratch}/data", numbers[4]), "replace")
     # Small waves, so the resumed run takes several scans and writes.
-    out = loads.load_ratings_in_batches(ratings, scratch, year, batches_per_write=3)
+    out = loads.load_ratings_in_batches(ratings, scratch, YEAR, batches_per_write=3)
     assert multiset(out) == multiset(loads.ratings_table(ratings))
-    again = loads.load_ratings_in_batches(ratings, scratch, year)
-    assert again.count() == ratings.count()
+    records = loads.LoadProgress(spark, scratch).latest()
+    assert {b: records[b] for b in before} == before  # not loaded again
+    again = loads.load_ratings_in_batches(ratings, scratch, YEAR)
+    assert again.count() == ratings.count() and loads.LoadProgress(spark, scratch).latest() == records
+
+
+def test_batched_load_follows_a_source_that_changes(spark, scratch):
+    schema = "userId long, movieId long, rating double, timestamp long"
+    rows = [(1, 2, 3.0, 10), (1, 2, 3.0, 10), (2, 2, None, YEAR + 5), (3, None, 1.0, None)]
+
+    def load(some):
+        source = spark.createDataFrame(some, schema)
+        return multiset(loads.load_ratings_in_batches(source, scratch, YEAR)) == multiset(loads.ratings_table(source))
+
+    assert load(rows[:1])  # a single batch
+    assert load(rows)
+    assert load([*rows, (9, 9, 5.0, 11), (9, 9, 5.0, None)])  # more rows for finished batches
+    assert load([(2, 1, 3.0, 10), *rows[1:]])  # as many rows, one of them changed
+    assert load(rows[2:])  # a batch that is gone
+    assert load(rows)
+    with pytest.raises(ValueError, match="another span"):
+        loads.load_ratings_in_batches(spark.createDataFrame(rows, schema), scratch, 2 * YEAR)
+    assert loads.read_batched_ratings(spark, scratch).count() == len(rows)
+
+
+def test_rewrite_that_was_cut_off_is_not_trusted(spark, scratch):
+    source = spark.createDataFrame([(1, 2, 3.0, 10)], "userId long, movieId long, rating double, timestamp long")
+    loads.load_ratings_in_batches(source, scratch, YEAR)
+    # A later run began to replace the batch with other rows and crashed; the source then went back to what it was.
+    loads.LoadProgress(spark, scratch).record({0: loads.OPEN})
+    write_table(loads.ratings_table(source.union(source)), loads.batch_path(f"{scratch}/data", 0), "replace")
+    assert loads.load_ratings_in_batches(source, scratch, YEAR).count() == 1
 
 
-def test_batched_load_keeps_null_timestamps_and_committed_folders(spark, odd_dir, scratch):
+def test_batched_load_keeps_null_timestamps(spark, odd_dir, scratch):
     ratings = read_ratings(spark, odd_dir)
-    year = 365 * 86400
-    first = loads.load_ratings_in_batches(ratings, scratch, year, max_batches=2, batches_per_write=1)
-    kept = multiset(first)
-    out = loads.load_ratings_in_batches(ratings, scratch, year, batches_per_write=2)
+    loads.load_ratings_in_batches(first_batches(ratings, 2)[0], scratch, YEAR, batches_per_write=1)
+    out = loads.load_ratings_in_batches(ratings, scratch, YEAR, batches_per_write=2)
     assert multiset(out) == multiset(loads.ratings_table(ratings))
-    assert not Counter(kept) - Counter(multiset(out))
-    assert None in loads.committed_batches(spark, f"{scratch}/_progress") or ratings.filter(
-        F.col("timestamp").isNull()
-    ).count() == 0
 
 
 def test_merge_latest_any_batching(spark):
