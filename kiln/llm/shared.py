@@ -11,16 +11,25 @@ from kiln.session import new_run_dir
 FILTER_BITS = 1 << 27
 # Bits that Spark's bitmap aggregate holds in one value.
 BITMAP_BITS = 32768
+# Bytes of rows that a Python worker is handed at once while a table is written; a larger row comes alone.
+BATCH_BYTES = 4 << 20
 
 
 def settled(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table below the shared folder and read it back.
 
     Cuts the lineage, so that later stages survive a lost executor without
-    repeating the work, and lets adaptive execution see the real sizes.
+    repeating the work, and lets adaptive execution see the real sizes. Python
+    steps get their rows in small batches, since executor and worker each hold whole batches of texts.
     """
     path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = conf.get(name)
+    conf.set(name, str(BATCH_BYTES))
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(name, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
