@@ -21,6 +21,7 @@ def settled(df: DataFrame, purpose: str) -> DataFrame:
     Cuts the lineage, so that later stages survive a lost executor without
     repeating the work, and lets adaptive execution see the real sizes. Python
     steps get their rows in small batches, since executor and worker each hold whole batches of texts.
+    It is read without vectored reads, for which each reading thread keeps a buffer outside the heap.
     """
     path = new_run_dir(df.sparkSession, purpose)
     conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -30,7 +31,8 @@ def settled(df: DataFrame, purpose: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         conf.set(name, before)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    reader = df.sparkSession.read.option("parquet.hadoop.vectored.io.enabled", "false")
+    return reader.schema(df.schema).parquet(path)
 
 
 def free_name(df: DataFrame, wanted: str) -> str:

@@ -208,7 +208,7 @@ def learn_from_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
 
     # The sample is small and bounded; one task learns from it and sends back some 1 MB.
     together = sample[0].union(sample[1]).select(F.xxhash64(id_col).alias("h"), "t", "toxic").repartition(1)
-    return pickle.loads(together.mapInPandas(train, "model binary").first()["model"])
+    return pickle.loads(settled(together.mapInPandas(train, "model binary"), "toxicity-model").first()["model"])
 
 
 def score_texts(docs: DataFrame, model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
