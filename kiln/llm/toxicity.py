@@ -168,9 +168,11 @@ def learn(texts: list[str], toxic: np.ndarray) -> tuple[Network, np.ndarray] | N
         other = ~side[owner]
         if 0 < toxic[~side].sum() < (~side).sum():
             names = np.cumsum(~side) - 1
-            values[~other] = slot_odds(slots[other], names[owner[other]], toxic[~side])[slots[~other]]
+            odds = slot_odds(slots[other], names[owner[other]], toxic[~side])
+            for column in range(slots.shape[1]):  # one at a time, to hold fewer copies
+                values[~other, column] = odds[slots[~other, column]]
     start, length = window_words(owner, len(texts))
-    sums = np.concatenate([[0], np.cumsum(np.maximum(values, 0).sum(axis=1) ** 2)])
+    sums = np.concatenate([[0], np.cumsum(values.sum(axis=1, where=values > 0) ** 2)])
     weight = sums[start + length] - sums[start]
     order = np.lexsort((weight, owner[start]))
     best = order[np.flatnonzero(np.diff(owner[start][order], append=-1))]

@@ -29,15 +29,20 @@ def alphanumeric() -> np.ndarray:
     return np.fromiter((chr(c).isalnum() for c in range(0x110000)), bool, 0x110000)
 
 
-@cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, for positions below ``2 ** bits``."""
-    up = np.full(1 << bits, _BASE, np.uint64)
-    down = np.full(1 << bits, pow(_BASE, -1, 1 << 64), np.uint64)
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hash base and of its inverse."""
+    up = np.full(count, _BASE, np.uint64)
+    down = np.full(count, pow(_BASE, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
+@cache
+def _chunk_powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers for a chunk of texts; those for a longer text are not kept after it."""
+    return _powers(CHUNK_CHARS + 1024)
+
+
 def chunks(texts: Sequence[str], chars: int = CHUNK_CHARS) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of texts of about ``chars`` characters; every text is in one range."""
     first = size = 0
@@ -68,7 +73,7 @@ def word_bounds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span's characters, the same wherever the span stands."""
-    up, down = _powers(max(20, int(len(codes)).bit_length()))
+    up, down = _chunk_powers() if len(codes) <= CHUNK_CHARS + 1024 else _powers(len(codes))
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * up[: len(codes)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * down[starts])
