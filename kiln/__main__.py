@@ -1,6 +1,7 @@
 """Command line: run the film job or any named query over a folder of source tables.
 
     python -m kiln etl <tables folder> <target folder> [--mode replace|append]
+    python -m kiln etl-files <wiki.json> <catalogue.csv> <ratings.csv> <target folder> [--mode replace|append]
     python -m kiln query <name> <tables folder> [--show N] [--out PATH]
     python -m kiln list
 """
@@ -28,6 +29,10 @@ def main(argv: list[str] | None = None) -> None:
     etl.add_argument("tables")
     etl.add_argument("target")
     etl.add_argument("--mode", default="replace", choices=["replace", "append"])
+    files = sub.add_parser("etl-files", help="run the whole film job from its three raw files")
+    for name in ("wiki", "catalogue", "ratings", "target"):
+        files.add_argument(name)
+    files.add_argument("--mode", default="replace", choices=["replace", "append"])
     query = sub.add_parser("query", help="run one named query")
     query.add_argument("name")
     query.add_argument("tables")
@@ -45,11 +50,14 @@ def main(argv: list[str] | None = None) -> None:
     from kiln.sources.tables import read_catalogue, read_ratings, read_wiki_records
 
     spark = local_session()
-    if args.command == "etl":
-        from kiln.plans.loads import run_etl
+    if args.command in ("etl", "etl-files"):
+        from kiln.plans.loads import run_etl, run_etl_from_files
 
-        out = run_etl(spark, read_wiki_records(spark, args.tables), read_catalogue(spark, args.tables),
-                      read_ratings(spark, args.tables), args.target, args.mode)
+        if args.command == "etl":
+            out = run_etl(spark, read_wiki_records(spark, args.tables), read_catalogue(spark, args.tables),
+                          read_ratings(spark, args.tables), args.target, args.mode)
+        else:
+            out = run_etl_from_files(spark, args.wiki, args.catalogue, args.ratings, args.target, args.mode)
         print(f"films written: {out.count()}")
         spark.read.parquet(f"{args.target}/load_audit").show(truncate=False)
         return

@@ -18,8 +18,11 @@ from kiln.functions.money import parse_money
 from kiln.operators.records import value_of
 from kiln.plans import films
 from kiln.plans.films import RATING_VALUES
+from kiln.sources.csv import read_csv_by_header, read_ratings_csv
 from kiln.sources.files import create_marker, list_names, remove_own_folder
+from kiln.sources.records import read_json_array
 from kiln.sources.sinks import WriteResult, create_table, write_observed, write_table
+from kiln.sources.tables import CATALOGUE_COLUMNS
 
 AUDIT_SCHEMA = "table_name string, rows_written bigint, elapsed_seconds double"
 REASONS = ["null_user", "null_movie", "null_timestamp", "null_rating", "bad_rating"]
@@ -63,13 +66,38 @@ def run_etl(
     job there, before any target is touched. Then ratings and films are
     written, and one audit row per table. Returns the films table as written.
     """
+    return _load_films(spark, films.wiki_records(wiki_raw), catalogue_raw, ratings, target, mode, jdbc)
+
+
+def run_etl_from_files(
+    spark: SparkSession,
+    wiki_json: str,
+    catalogue_csv: str,
+    ratings_csv: str,
+    target: str,
+    mode: str = "replace",
+    jdbc: dict | None = None,
+) -> DataFrame:
+    """The same job from its raw files: one JSON array of records and two CSV files with header lines.
+
+    A record's position in the array is its order. A missing or malformed file fails
+    the job before any target is touched.
+    """
+    catalogue = read_csv_by_header(spark, catalogue_csv, CATALOGUE_COLUMNS)
+    ratings = read_ratings_csv(spark, ratings_csv)
+    return _load_films(spark, read_json_array(spark, wiki_json), catalogue, ratings, target, mode, jdbc)
+
+
+def _load_films(
+    spark: SparkSession, records: DataFrame, catalogue_raw: DataFrame, ratings: DataFrame, target: str, mode: str, jdbc: dict | None
+) -> DataFrame:
     base = target.rstrip("/")
     staging = f"{base}/_staging-{uuid.uuid4().hex[:12]}"
 
     def table(name: str) -> str:
         return name if jdbc is not None else f"{base}/{name}"
 
-    wiki = films.clean_wiki_films(films.wiki_records(wiki_raw))
+    wiki = films.clean_wiki_films(records)
     movies = films.movies_with_rating_counts(
         films.reconcile_films(wiki, films.clean_catalogue(catalogue_raw)), ratings
     )

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.functions.casts import strict_cast
+from kiln.sources.tables import RATING_COLUMNS
+
 
 def read_csv_by_header(
     spark: SparkSession,
@@ -48,3 +51,14 @@ def read_csv_by_header(
             value = F.when(~value.isin(list(null_tokens)), value)
         selected.append(value.alias(c))
     return df.select(*selected)
+
+
+def read_ratings_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """User ratings from CSV files, typed; a value that is not a number fails the job.
+
+    Ratings hold no line breaks, so large files are read in many splits. The one-row generator
+    keeps all four casts even where a query needs only some of the columns.
+    """
+    text = read_csv_by_header(spark, path, list(RATING_COLUMNS), multiline=False)
+    typed = [strict_cast(F.col(name), kind, name).alias(name) for name, kind in RATING_COLUMNS.items()]
+    return text.select(F.inline(F.array(F.struct(*typed))))
