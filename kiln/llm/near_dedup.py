@@ -5,10 +5,11 @@ Poisson process with that rate, and each arrival hits a random place of the sign
 element that came first. Two texts agree in a place with the probability Jaccard similarity of their weighted elements.
 An element is dropped as soon as its next arrival is later than the last place's first one.
 
-Texts that share a band of places are candidates. They are verified by the exact share of common elements, but
-never all pairs of a group: each text is compared with one leader per band. Later steps compare texts that still
-are in different groups with other leaders, among texts that share two bands. Only the groups matter, so
-one verified link into a group is enough for each text.
+Texts that share a band of places are candidates, and are verified by the exact share of common elements. Only the
+groups matter, so one verified link into a group is enough for each text. Most links are found by comparing each text
+with one leader per band, then with other leaders among texts that share two bands. Last, each text that is still
+outside its band's largest group is compared with all texts of the band that are in other groups, so no link between
+candidates is lost.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 26, 7
 # Rounds of leaders; each is linear in the documents and finds most of what the rounds before it left apart.
 STEPS = 4
+# Size of a block of texts that are compared with each other: their elements, and as many more for each text.
+BLOCK_ELEMENTS, TEXT_ELEMENTS = 1 << 18, 64
 
 
 def elements(texts: list[str], words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,14 +110,15 @@ def _element_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInPandas(make, "id long, elements array<int>")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
-    """Those pairs ``a, b`` whose sets of elements are similar enough.
-
-    Only texts that occur in a pair, and the few that a bounded filter mistakes for them, are read and shuffled.
-    """
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+def _asked_sets(asked: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """Element sets of the texts whose ``id`` is asked for, and of the few that a bounded filter mistakes for them."""
     texts = may_hold(docs, F.col("id"), key_filter(asked, F.col("id")), "asked").filter("asked").select("id", "t")
-    sets = settled(_element_sets(texts, words), "element-sets")
+    return settled(_element_sets(texts, words), "element-sets")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Those pairs ``a, b`` whose sets of elements are similar enough; only texts that occur in a pair are shuffled."""
+    sets = _asked_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")), docs, words)
     left = sets.select(F.col("id").alias("a"), F.col("elements").alias("x"))
     right = sets.select(F.col("id").alias("b"), F.col("elements").alias("y"))
     both = pairs.join(left, "a").join(right, "b")
@@ -140,6 +144,53 @@ def _tried_pairs(texts: DataFrame, labels: DataFrame | None, step: int, similari
     return tried.filter(low >= similarity * high).select(F.col("lead.id").alias("a"), F.col("id").alias("b")).distinct()
 
 
+def block_links(block: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Similar texts ``a, b`` of different groups, ``a`` from the block's ``outside`` rows and ``b`` from the others.
+
+    One link is returned for each text and group that it is similar to.
+    """
+    outside, others = block[block["outside"]], block[~block["outside"]]
+    links = []
+    if len(outside) and len(others):
+        ids, labels = others["id"].to_numpy(), others["label"].to_numpy()
+        sizes = others["elements"].map(len).to_numpy()
+        element = np.concatenate(others["elements"].tolist())
+        order = np.argsort(element, kind="stable")
+        element, owner = element[order], np.repeat(np.arange(len(others)), sizes)[order]
+        for a, label, own in zip(outside["id"], outside["label"], outside["elements"]):
+            low, high = np.searchsorted(element, own, "left"), np.searchsorted(element, own, "right")
+            held = high - low
+            places = np.arange(held.sum()) + np.repeat(low - (np.cumsum(held) - held), held)
+            common = np.bincount(owner[places], minlength=len(others))
+            similar = np.flatnonzero((common >= similarity * (len(own) + sizes - common)) & (labels != label))
+            links += [(a, ids[similar[k]]) for k in np.unique(labels[similar], return_index=True)[1]]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _remaining_links(texts: DataFrame, labels: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Links between texts that share a band but are in different groups.
+
+    Of two such texts, at least one is outside the band's largest group. Those are compared with the whole band, in
+    blocks of bounded size, so that a large band is the work of many tasks.
+    """
+    placed = texts.join(labels, "id", "left").select(
+        "id", F.coalesce("label", "id").alias("label"), (F.col("size") + TEXT_ELEMENTS).alias("load"), F.explode("bands").alias("band"))
+    groups = placed.groupBy("band", "label").agg(F.sum("load").alias("load"))
+    bands = groups.groupBy("band").agg(
+        F.max_by("label", F.struct("load", "label")).alias("main"), F.max("load").alias("most"), F.sum("load").alias("load"), F.count("*").alias("n"))
+    parts = lambda load: F.ceil(load / BLOCK_ELEMENTS).cast("int")
+    bands = bands.filter("n > 1").select("band", "main", parts(F.col("load")).alias("n_all"), parts(F.col("load") - F.col("most")).alias("n_outside"))
+    members = settled(placed.drop("load").join(settled(bands, "open-bands"), "band"), "open-members")
+
+    deal = lambda n: F.pmod(F.xxhash64("id", "band"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    rows = ["band", "id", "label"]
+    outside = members.filter("label <> main").select(*rows, F.lit(True).alias("outside"), deal("n_outside").alias("i"), every("n_all").alias("j"))
+    others = members.select(*rows, F.lit(False).alias("outside"), every("n_outside").alias("i"), deal("n_all").alias("j"))
+    blocks = outside.union(others).join(_asked_sets(members.select("id"), docs, words), "id")
+    return blocks.groupBy("band", "i", "j").applyInPandas(lambda block: block_links(block, similarity), "a long, b long").distinct()
+
+
 def near_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, similarity: float = SIMILARITY,
     steps: int = STEPS,
@@ -147,8 +198,8 @@ def near_groups(
     """Group documents that are linked by similar texts; one row per document.
 
     Returns the id, ``group_id`` (the smallest id of the group), ``group_size`` and ``kept``, true for the group's smallest
-    id. A link is a similarity of at least ``similarity`` between the sets of word runs, and groups are what links
-    connect. Texts without a word, nulls included, stay alone. Ids must be whole numbers and should be unique.
+    id. A link is a similarity of at least ``similarity`` between the sets of word runs of two texts that share a band,
+    and groups are what links connect. Texts without a word, nulls included, stay alone. Ids must be whole numbers and should be unique.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("t"))
     sketches = settled(_sketches(rows, words), "sketches")
@@ -171,6 +222,8 @@ def near_groups(
         found = _verified(pairs, rows, words, similarity)
         links = settled(found if links is None else found.union(links), "links")
         labels = settled(components(links), "labels")
+    more = settled(_remaining_links(texts, labels, rows, words, similarity), "remaining-links")
+    labels = settled(components(links.union(more)), "labels")
 
     known = same.drop("bands").join(labels, F.col("first") == F.col("id"), "left")
     known = settled(known.select(*keys, F.coalesce("label", "first").alias("group_id")), "groups-by-elements")

@@ -45,6 +45,20 @@ def test_near_copies(docs):
     assert sorted(by_id(near_dedup.drop_near_copies(docs))) == [0, 3, 4, 5, 6, 7, 9]
 
 
+def test_near_copies_in_a_band_that_an_unlike_text_leads(spark):
+    def changed(text, times, seed):
+        parts, draw = text.split(), random.Random(seed)
+        for at in draw.sample(range(5, len(parts) - 5, 6), times):
+            parts[at] = f"new{draw.randrange(10**9)}"
+        return " ".join(parts)
+
+    base = words(100, 19)
+    # The last two texts share a single band, and some of the others, which are like no other text, share it too.
+    texts = [changed(base, 3, i) for i in range(40)] + [changed(base, 1, 1019), changed(base, 1, 2019)]
+    found = by_id(near_dedup.near_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert found[41]["group_id"] == found[40]["group_id"] == 40
+
+
 def test_mix_keeps_every_document_and_limits_repeats(spark, docs):
     drawn = mix_sources.draw_mix(docs).groupBy("doc_id").count().collect()
     assert {r["doc_id"] for r in drawn} == set(range(10)) and max(r["count"] for r in drawn) <= 2
