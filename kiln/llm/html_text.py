@@ -41,6 +41,8 @@ ENDS = {
     "tr": ({"tr", "caption"}, {"table"}), "tbody": ({"thead", "tbody", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "caption"}, {"table"}), "thead": ({"caption"}, {"table"}), "body": ({"head"}, set()),
 }
+# What may stand in a page's head; any other start tag, and any text, ends an open head.
+IN_HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 # Deeper elements become siblings, as browsers do it too; no text is lost.
 DEEPEST = 150
 GAP = "  "
@@ -70,6 +72,8 @@ def build_tree(page: str) -> Node:
         found = MARKUP.search(page, at)
         text = page[at : found.start() if found else len(page)]
         if text:
+            if stack[-1].tag == "head" and text.strip():
+                stack.pop()
             stack[-1].children.append(unescape(text) if "&" in text else text)
         if not found:
             break
@@ -87,6 +91,8 @@ def build_tree(page: str) -> Node:
                 if stack[depth].tag in ("table", "td", "th") and tag not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html"):
                     break
             continue
+        if stack[-1].tag == "head" and tag not in IN_HEAD:
+            stack.pop()
         ends, within = ({"p"}, {"table", "td", "th", "button", "object"}) if tag in BLOCKS else (set(), set())
         for close, stop in ((ends, within), ENDS.get(tag, (set(), set()))):
             for depth in range(len(stack) - 1, 0, -1) if close else ():

@@ -146,6 +146,12 @@ def test_page_text():
     assert html_text.page_text("<div>" * 3000 + "deep") == "deep" and html_text.page_text("") == ""
 
 
+def test_page_text_after_a_head_without_end_tag():
+    head = "<html><head>\n<meta charset=utf-8><title>T</title><noscript><link href=a></noscript>\n"
+    assert html_text.page_text(head + "<p>Text") == html_text.page_text(head + "Text") == "Text"
+    assert html_text.page_text(head + "<style>p {}</style></head><body>Text") == "Text"
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert os.environ["TOKENIZER_DIR"]
