@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kiln.llm.shared import settled
+from kiln.llm.shared import free_name, settled
 from kiln.sources.tables import read_table
 
 BLOCKS = 1024
@@ -124,11 +124,16 @@ def draw_mix(
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **how) -> DataFrame:
-    """The documents themselves, each as often as the mix draws it, with their own columns only."""
-    times = draw_mix(docs, id_col, **how).groupBy(F.col(id_col).alias("drawn_id")).agg(F.count("*").alias("drawn_times"))
-    times = settled(times, "draws")
-    left, right = docs.alias("d"), times.alias("t")
-    joined = left.join(right, F.col(f"d.{id_col}") == F.col("t.drawn_id"))
+    """The documents themselves, each as often as the mix draws it, with their own columns only.
+
+    Rows are told apart by a key that is written first, so those with a null or repeated id are drawn like any other.
+    """
+    key = free_name(docs, "row_key")
+    keyed = settled(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    times = draw_mix(keyed, key, **how).groupBy(key).agg(F.count("*").alias("drawn_times"))
+    times = settled(times.select(F.col(key).alias("drawn_key"), "drawn_times"), "draws")
+    left, right = keyed.alias("d"), times.alias("t")
+    joined = left.join(right, F.col(f"d.{key}") == F.col("t.drawn_key"))
     again = F.explode(F.sequence(F.lit(1).cast("long"), F.col("t.drawn_times")))
     return joined.select("d.*", again.alias("drawn_again__")).select(*[F.col(f"`{c}`") for c in docs.columns])
 

@@ -68,6 +68,12 @@ def test_mix_keeps_every_document_and_limits_repeats(spark, docs):
     assert mix_sources.mixed_documents(docs).columns == docs.columns
 
 
+def test_mix_draws_rows_with_null_and_repeated_ids(spark):
+    rows = [(None, "a"), (None, "b"), (7, "c"), (7, "d"), (7, "e"), (8, "f")]
+    mixed = mix_sources.mixed_documents(spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string"))
+    assert sorted((r["text"], r["doc_id"]) for r in mixed.collect()) == sorted((t, i) for i, t in rows)
+
+
 def test_chat_log_is_folded_and_read_back(spark):
     events = [
         (1, 1, 1, "delta", "user", "hi <|end|>\n<\\|text|>"), (1, 2, 2, "delta", "assistant", "old"), (1, 3, 3, "delta", "user", "gone"),
