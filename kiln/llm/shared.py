@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,3 +88,18 @@ def without_ids(df: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     surely = marked.filter(~F.col(flag)).select(*df.columns)
     asked = marked.filter(F.col(flag)).select(*df.columns).join(dropped.select(key), key, "left_anti")
     return surely.unionByName(asked.select(*df.columns))
+
+
+def table_parts(df: DataFrame, text_col: str, chars: int) -> Iterator[pa.Table]:
+    """The rows of a table in parts of about so many characters of text each, one part at a time on the driver.
+
+    For tables that every task needs whole, such as test items: however large the table, a part
+    has a bounded size and can be handed to all tasks. A row longer than that makes its part longer.
+    """
+    size = df.agg(F.sum(F.length(text_col))).first()[0] or 0
+    parts = -(-size // chars)
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(parts))
+    for number in range(parts):
+        rows = (df if parts == 1 else df.filter(part == number)).toArrow()
+        if rows.num_rows:
+            yield rows

@@ -100,3 +100,12 @@ def shingles(texts: Sequence[str], words: int) -> tuple[np.ndarray, np.ndarray]:
     place = np.arange(n) - first[owner]
     whole = place <= np.maximum(count[owner] - words, 0)
     return mixed(total[whole]), owner[whole]
+
+
+# For each byte of UTF-8 text: digits and letters as they are but in lower case, parts of other characters as they are, a space for the rest.
+_FOLDED = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
+
+
+def folded_words(text: bytes) -> list[bytes]:
+    """Runs of ASCII letters, ASCII digits and non-ASCII characters in UTF-8 text; only A to Z are put in lower case."""
+    return text.translate(_FOLDED).split()
