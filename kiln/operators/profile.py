@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from kiln.operators.quantiles import exact_quantiles
+
 
 def value_counts(df: DataFrame, column: str, dropna: bool = False, name: str = "rows") -> DataFrame:
     """Frequency of each distinct value, with a null bucket unless ``dropna``; lists count as whole values."""
@@ -86,11 +88,8 @@ def frequencies(df: DataFrame, column: str) -> DataFrame:
 def describe_numeric(df: DataFrame, column: str) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles of one column.
 
-    One aggregate over the column, every part partial on the map side: count,
-    mean and deviation merge Spark's numerically stable moment buffers, and the
-    exact quartiles merge per-partition tables of distinct values with counts,
-    so the final merge holds one entry per distinct value. It suits measures
-    with a bounded set of values, such as ratings.
+    Count, mean and deviation are one partial aggregate. The exact quartiles are found at once,
+    in a few rounds of counts, so that no task holds all distinct values.
     """
     v = F.col(column).cast("double")
     stats = df.agg(
@@ -98,17 +97,15 @@ def describe_numeric(df: DataFrame, column: str) -> DataFrame:
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("stddev"),
         F.min(v).alias("min"),
-        F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
         F.max(v).alias("max"),
     )
+    _, quartiles = exact_quantiles(df, column, [0.25, 0.5, 0.75]).get("", (0, [None] * 3))
     return stats.select(
         "n",
         "mean",
         F.when(F.col("n") >= 2, F.col("stddev")).alias("stddev"),
         "min",
-        F.col("q")[0].alias("q25"),
-        F.col("q")[1].alias("q50"),
-        F.col("q")[2].alias("q75"),
+        *[F.lit(q).cast("double").alias(name) for q, name in zip(quartiles, ["q25", "q50", "q75"])],
         "max",
     )
 

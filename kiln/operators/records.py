@@ -16,6 +16,11 @@ def has_key(key: str, attrs: str = "attrs") -> Column:
     return F.map_contains_key(F.col(attrs), F.lit(key))
 
 
+def has_any_key(keys: Sequence[str], attrs: str = "attrs") -> Column:
+    """Whether the record holds at least one of the keys."""
+    return F.arrays_overlap(F.map_keys(attrs), F.array(*[F.lit(k) for k in keys]))
+
+
 def filter_key_presence(
     df: DataFrame,
     any_of: Sequence[str] = (),

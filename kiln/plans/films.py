@@ -186,22 +186,25 @@ def clean_catalogue(catalogue: DataFrame) -> DataFrame:
     def guarded(c: str) -> Column:
         return F.when(adult_ok, F.col(c))
 
-    typed = [
-        strict_cast(guarded("id"), "bigint", "id").alias("id"),
-        *map(F.col, ["imdb_id", "title", "original_title", "tagline", "belongs_to_collection"]),
-        strict_cast(guarded("budget"), "bigint", "budget").alias("budget"),
-        lenient_cast(F.col("revenue"), "double").alias("revenue"),
-        lenient_cast(F.col("runtime"), "double").alias("runtime"),
-        strict_date(guarded("release_date"), "yyyy-MM-dd", "release_date").alias("release_date"),
-        strict_cast(guarded("popularity"), "double", "popularity").alias("popularity"),
-        lenient_cast(F.col("vote_average"), "double").alias("vote_average"),
-        lenient_cast(F.col("vote_count"), "bigint").alias("vote_count"),
-        flag_true(F.col("video")).alias("video"),
-        *map(F.col, ["genres", "original_language", "overview", "spoken_languages", "production_companies"]),
-        *map(F.col, ["production_countries", "homepage", "poster_path", "status"]),
-    ]
-    # A one-row generator: no later filter can slip below the strict casts and spare a bad row from them.
-    return kept.select(F.inline(F.array(F.struct(*typed))))
+    strict = {
+        "id": strict_cast(guarded("id"), "bigint", "id"),
+        "budget": strict_cast(guarded("budget"), "bigint", "budget"),
+        "release_date": strict_date(guarded("release_date"), "yyyy-MM-dd", "release_date"),
+        "popularity": strict_cast(guarded("popularity"), "double", "popularity"),
+    }
+    other = {
+        "revenue": lenient_cast(F.col("revenue"), "double"),
+        "runtime": lenient_cast(F.col("runtime"), "double"),
+        "vote_average": lenient_cast(F.col("vote_average"), "double"),
+        "vote_count": lenient_cast(F.col("vote_count"), "bigint"),
+        "video": flag_true(F.col("video")),
+    }
+    # A one-row generator: no later filter can slip below the strict casts and spare a bad row from them. The other
+    # columns stay outside, so a caller's scan reads only those it uses.
+    rest = [c for c in CATALOGUE_COLUMNS if c not in strict]
+    typed = kept.select(*rest, F.inline(F.array(F.struct(*[value.alias(f"{name}_typed") for name, value in strict.items()]))))
+    named = {name: F.col(f"{name}_typed") for name in strict} | other
+    return typed.select(*[named.get(c, F.col(c)).alias(c) for c in CATALOGUE_COLUMNS])
 
 
 def joined_pairs(wiki: DataFrame, catalogue: DataFrame) -> DataFrame:

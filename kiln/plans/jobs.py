@@ -8,12 +8,13 @@ jobs that write tables put them below the session's shared folder
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.plans import catalogue_reports, film_reports, films, loads, ratings_reports, wiki_reports
+from kiln.plans import (
+    audience_reports, catalogue_reports, film_links, film_reports, films, history, loads, predictions, ratings_reports, wiki_reports,
+)
+from kiln.plans.stage_counts import stage_row_counts
 from kiln.session import new_run_dir
 from kiln.sources.files import path_exists
 from kiln.sources.sinks import write_table
@@ -165,16 +166,24 @@ def text_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wiki_stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts after each stage of the film job."""
-    records = _records(spark, data_dir)
-    stages = [
-        ("wiki_raw", read_wiki_records(spark, data_dir)),
-        ("wiki_present", wiki_reports.wiki_presence_filter(records)),
-        ("wiki_unique", wiki_reports.wiki_dedup_first(records)),
-        ("catalogue_clean", _catalogue(spark, data_dir)),
-        ("films", _films(spark, data_dir)),
-    ]
-    counted = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows") for name, df in stages]
-    return reduce(DataFrame.unionAll, counted)
+    return stage_row_counts(_records(spark, data_dir), _catalogue(spark, data_dir))
+
+
+def wiki_films_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first film record per title id, written as a table without almost empty fields."""
+    target = f"{new_run_dir(spark, 'wiki_films_pruned')}/films"
+    columns = wiki_reports.write_pruned_films(_records(spark, data_dir), target)
+    return wiki_reports.wiki_films_pruned(spark, target, columns)
+
+
+def films_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each film's wiki title and box office, with its time span."""
+    return history.films_history(_records(spark, data_dir))
+
+
+def recover_film_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue films, by title and year, for wiki films without a known title id."""
+    return film_links.recover_film_links(_records(spark, data_dir), _catalogue(spark, data_dir))
 
 
 # --- catalogue --------------------------------------------------------------------
@@ -335,6 +344,21 @@ def approx_rating_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings_reports.approx_rating_quartiles(read_ratings(spark, data_dir))
 
 
+def genre_ratings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films rated, ratings and mean rating per genre and year of rating."""
+    return audience_reports.genre_ratings_by_year(_catalogue(spark, data_dir), read_ratings(spark, data_dir))
+
+
+def people_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films, years and ratings of everyone credited on the films, per role."""
+    return audience_reports.people_track_record(_films(spark, data_dir), read_ratings(spark, data_dir))
+
+
+def rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rater's newest rating beside the one predicted from all others."""
+    return predictions.rating_predictions(read_ratings(spark, data_dir))
+
+
 def late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings arriving more than a day behind the newest one seen."""
     return ratings_reports.late_ratings(read_ratings(spark, data_dir))
@@ -421,6 +445,13 @@ def stream_ratings_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_target(spark, target, RATINGS_TABLE_SCHEMA)
 
 
+def stream_ratings_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly received ratings, taken once each by a streaming query, read back."""
+    target, checkpoint = _stream_dirs(spark, "stream_ratings_feed")
+    streams.ratings_feed(spark, data_dir, target, checkpoint, pattern="rating_arrivals.parquet")
+    return _read_target(spark, target, RATINGS_TABLE_SCHEMA)
+
+
 def stream_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-film, per-value counts kept by a streaming query."""
     target, checkpoint = _stream_dirs(spark, "stream_rating_counts")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.dates import DATE_FORMS, matches_any_date_form, parse_date_text
@@ -10,10 +12,10 @@ from kiln.functions.durations import DURATION_FORMS, matches_any_duration_form,
 from kiln.functions.money import GROUPED_FORM, IGNORE_CASE, SCALED_FORM, has_grouped, has_scaled, parse_money, prepare_money_text
 from kiln.operators.clean import dedup_keep_first, first_order_per_key, head_rows, sample_rows, slice_rows, tail_rows
 from kiln.operators.profile import pattern_coverage
-from kiln.operators.records import key_inventory, non_string_cells, widen_records
+from kiln.operators.records import column_names_for, key_inventory, non_string_cells, widen_records
 from kiln.plans import films as film_plan
-
-
+from kiln.session import staged
+from kiln.sources.sinks import write_table
 
 def wiki_records_parse(records: DataFrame) -> DataFrame:
     """Each record's key-to-value map, in record order."""
@@ -170,6 +172,13 @@ def _sparse_fields(records: DataFrame) -> Column:
     return F.concat(plain, F.filter(F.array(*merged, alt, imdb), lambda e: e.isNotNull()))
 
 
+def _first_films(records: DataFrame) -> DataFrame:
+    """The first film record of each title id with its merged fields and alternate titles."""
+    candidates = film_plan.with_title_id(film_plan.present_films(records)).select("seq", "imdb_id", "attrs", "kinds")
+    first = dedup_keep_first(candidates, "imdb_id", "seq")
+    return film_plan.with_alt_titles(film_plan.with_aliases(first))
+
+
 def wiki_sparse_columns(records: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Per field of the deduplicated film records: missing count and whether it is kept.
 
@@ -177,9 +186,10 @@ def wiki_sparse_columns(records: DataFrame, threshold: float = 0.9) -> DataFrame
     the number of records. Every record has exactly one ``imdb_id`` entry, so the
     record count comes out of the same aggregation.
     """
-    candidates = film_plan.with_title_id(film_plan.present_films(records)).select("seq", "imdb_id", "attrs", "kinds")
-    first = dedup_keep_first(candidates, "imdb_id", "seq")
-    merged = film_plan.with_alt_titles(film_plan.with_aliases(first))
+    return _field_use(_first_films(records), threshold)
+
+
+def _field_use(merged: DataFrame, threshold: float) -> DataFrame:
     entries = merged.select(F.explode(_sparse_fields(merged)).alias("e"))
     per_field = entries.groupBy(F.col("e.field").alias("field")).agg(
         F.count(F.lit(1)).alias("present"), F.count_if("e.filled").alias("filled")
@@ -190,6 +200,34 @@ def wiki_sparse_columns(records: DataFrame, threshold: float = 0.9) -> DataFrame
     return per_field.select("field", missing.alias("missing"), (missing < F.lit(threshold) * n).alias("kept"))
 
 
+def write_pruned_films(records: DataFrame, target: str, threshold: float = 0.9) -> dict[str, str]:
+    """Write the first film record of each title id as a table with one column per field that is filled often enough.
+
+    A field is left out if at least ``threshold`` of the records lack it or have null. The columns are ``seq``, the kept
+    fields under snake-case names (their text; other values than text as JSON), and ``alt_titles``, a map, if it is kept.
+    Returns each kept field's name in the records with its column; it is read from the data, so it differs between sources.
+    """
+    merged = staged(_first_films(records), "first-films")
+    kept = [r["field"] for r in _field_use(merged, threshold).filter("kept").orderBy("field").collect()]
+    columns = column_names_for(["seq", *kept])
+
+    made = {"imdb_id", "alt_titles", *film_plan.ALIAS_RULES}
+    values = [(F.col(f) if f in made else F.col("attrs")[F.lit(f)]).alias(columns[f]) for f in kept]
+    write_table(merged.select("seq", *values), target)
+    return {f: columns[f] for f in kept}
+
+
+def wiki_films_pruned(spark: SparkSession, target: str, columns: Mapping[str, str]) -> DataFrame:
+    """The written table with its fields as one map, named as in the records, and the alternate titles."""
+    table = spark.read.parquet(target)
+    fields = [f for f in columns if f != "alt_titles"]
+    entries = F.map_from_arrays(F.array(*[F.lit(f) for f in fields]), F.array(*[F.col(columns[f]) for f in fields]))
+    none = F.lit(None).cast("map<string,string>")
+    alt_titles = F.col(columns["alt_titles"]) if "alt_titles" in columns else none
+    empty = F.create_map().cast("map<string,string>")
+    return table.select("seq", (entries if fields else empty).alias("fields"), alt_titles.alias("alt_titles"))
+
+
 # --- SQL stating the expected results (DuckDB, over the tables as views of the same names) ---
 
 def _path(key_sql: str) -> str:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", app: str = "kiln") -> SparkSession:
@@ -50,3 +50,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table below the shared folder and read it back.
+
+    For results that several later steps read: they are computed once, and a lost executor doesn't cost them again.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

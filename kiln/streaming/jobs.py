@@ -33,6 +33,8 @@ from kiln.sources.sinks import write_table
 from kiln.sources.tables import RATING_COLUMNS as RATING_TYPES
 
 RATINGS_SCHEMA = ", ".join(f"{c} {t}" for c, t in RATING_TYPES.items())
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 WIKI_SCHEMA = "seq bigint, fetched_at timestamp_ntz, doc string"
 
 
@@ -68,6 +70,29 @@ def ratings_append(
     return _run(writer.outputMode("append"), available_now)
 
 
+def ratings_feed(
+    spark: SparkSession, source: str, target: str, checkpoint: str,
+    pattern: str = "*.parquet", files_per_batch: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Take ratings from a feed into the ratings table once each, however often and late the feed delivers them again.
+
+    Rows with the same rater, film, rating and time are one rating; what else the feed says of a delivery doesn't count. The ratings
+    taken so far are kept as state, spread over the cluster by hash and stored on disk, so it may outgrow the memory.
+    """
+    stream = read_stream(spark, source, RATINGS_SCHEMA, pattern, files_per_batch)
+    fresh = ratings_table(stream.dropDuplicates(list(RATING_TYPES)))
+    writer = fresh.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, DISK_STATE_STORE)
+    try:
+        return _run(writer.outputMode("append"), available_now)
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
+
 def rating_counts(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     pattern: str = "*.parquet", files_per_batch: int | None = None, available_now: bool = True,

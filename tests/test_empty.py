@@ -15,7 +15,7 @@ JOBS = sorted(
 @pytest.fixture(scope="module")
 def empty_dir(spark, sf001, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("empty"))
-    for t in ["wiki_records", "movie_metadata", "movie_ratings"]:
+    for t in ["wiki_records", "movie_metadata", "movie_ratings", "rating_arrivals"]:
         spark.read.parquet(f"{sf001}/{t}.parquet").limit(0).write.parquet(f"{folder}/{t}.parquet")
     return folder
 

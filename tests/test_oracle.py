@@ -3,6 +3,7 @@
 import duckdb
 import pytest
 
+from kiln.plans import audience_reports as A
 from kiln.plans import catalogue_reports as C
 from kiln.plans import jobs
 from kiln.plans import ratings_reports as R
@@ -21,6 +22,7 @@ CASES = {
     "ratings_bulk_load": R.RATINGS_TABLE_SQL,
     "stream_daily_rating_counts": R.DAILY_RATING_COUNTS_SQL,
     "stream_rating_counts": R.RATING_VALUE_COUNTS_SQL,
+    "genre_ratings_by_year": A.GENRE_RATINGS_BY_YEAR_SQL,
     "orphan_ratings": R.ORPHAN_RATINGS_SQL,
     "ratings_quarantine": R.RATINGS_QUARANTINE_SQL,
     "clean_catalogue": C.CLEAN_CATALOGUE_SQL,

@@ -100,3 +100,9 @@ def test_results_ignore_session_time_zone(spark, sf001, name):
 def test_missing_table_fails_at_once(spark, scratch):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         jobs.clean_catalogue(spark, scratch)
+
+
+def test_catalogue_scans_read_only_what_is_used(spark, sf001):
+    plan = jobs.orphan_ratings(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    schema = next(line for line in plan.splitlines() if "movie_metadata" in line).split("ReadSchema:")[1]
+    assert "release_date" in schema and "overview" not in schema and "genres" not in schema

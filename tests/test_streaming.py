@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -118,3 +119,19 @@ def test_movies_refresh_survives_restart(spark, sf001, scratch):
     expected = films.movies_with_rating_counts(film_rows, ratings.drop("_pos"))
     key = ["imdb_id", "kaggle_id", "popularity", *films.RATING_COLUMNS]
     assert multiset(spark.read.parquet(f"{scratch}/movies").select(*key)) == multiset(expected.select(*key))
+
+
+@pytest.mark.parametrize("files, order", [(5, ["received_at"]), (3, ["arrival_id"])])
+def test_feed_is_taken_once_each_however_split(spark, sf001, scratch, files, order):
+    arrivals = spark.read.parquet(f"{sf001}/rating_arrivals.parquet")
+    staged, source = f"{scratch}/staged", f"{scratch}/source"
+    split_into_files(arrivals, staged, files, order)
+    os.makedirs(source)
+    for n in sorted(os.listdir(staged)):
+        for f in os.listdir(f"{staged}/{n}"):
+            if f.endswith(".parquet"):
+                os.link(f"{staged}/{n}/{f}", f"{source}/{n}-{f}")
+        if n != "part-002":  # the second file waits for the next start
+            streams.ratings_feed(spark, source, f"{scratch}/ratings", f"{scratch}/ck", files_per_batch=1)
+    expected = loads.ratings_table(arrivals.select("userId", "movieId", "rating", "timestamp").distinct())
+    assert multiset(spark.read.parquet(f"{scratch}/ratings")) == multiset(expected)
