@@ -43,8 +43,12 @@ def copy_groups(
     open_rows = same_length.filter("open")
     same_start = may_hold(same_length, start, _shared_keys(open_rows, start), "alike")
 
-    wanted = F.lit(True) if digest_all else F.col("open") & F.col("alike")
-    hashed = settled(same_start.select("id", F.when(wanted, F.sha2("t", 256)).alias("sha")), "text-digests")
+    # Only texts that no step has told apart are compared by their full hash; the others' digests are just shown.
+    unclear = F.col("open") & F.col("alike")
+    digest = F.sha2("t", 256)
+    hashed = settled(
+        same_start.select("id", F.when(unclear, digest).alias("sha"), (digest if digest_all else F.when(unclear, digest)).alias("shown")),
+        "text-digests")
 
     # Groups are written first, so that both sides of the join below are plain shuffles, which
     # adaptive execution splits where one text has very many copies.
@@ -58,7 +62,7 @@ def copy_groups(
     keep = F.coalesce("keep_id", "id")
     return joined.select(
         F.col("id").alias(id_col), keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (F.col("id") == keep).alias("kept"), F.col("sha").alias("text_sha256"),
+        (F.col("id") == keep).alias("kept"), F.col("shown").alias("text_sha256"),
     )
 
 

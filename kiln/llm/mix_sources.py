@@ -79,28 +79,25 @@ def source_weights(
     return each.withColumn("repeats", F.round(ratio * spent, 9))
 
 
-def draw_mix(
-    docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
-    max_repeats: float | None = 2.0, target_entropy: float | None = None, budget: float | None = None,
-    blocks: int = BLOCKS, seed: int = 17,
+def _row_facts(id_col: str, source_col: str, text_col: str, blocks: int, seed: int) -> dict[str, Column]:
+    """What a row's draw depends on: its source, its block and its place there, both by hashes of the id and the text."""
+    return {
+        "source": F.col(source_col).cast("string"),
+        "block": F.pmod(F.xxhash64(id_col, text_col, F.lit(seed)), F.lit(blocks)).cast("int"),
+        "place": F.xxhash64(id_col, text_col, F.lit(seed + 1)),
+    }
+
+
+def draw_plan(
+    counted: DataFrame, max_repeats: float | None = 2.0, target_entropy: float | None = None, budget: float | None = None, seed: int = 17,
 ) -> DataFrame:
-    """Draw documents so that the sources meet their weights; one row per drawn copy.
+    """How often rows of a table ``source, block, place, tokens`` are drawn, in one row for each source and block.
 
-    Returns the id, the source, ``epoch`` (from 0), ``block_order`` and ``place``; reading by these three gives
-    the permuted order. Tokens are counted as words, at least one per document, so empty and null
-    texts take part. A null source is a source of its own. An empty table gives an empty result.
+    Each row is drawn ``full`` times, and once more if its place is at most ``last``. Blocks that the last epoch doesn't reach have no
+    ``last``; only the block in which a source's budget ends needs its rows in order.
     """
-    words = F.greatest(F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"\S+")), F.lit(1)).cast("long")
-    counted = settled(
-        docs.select(
-            F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), words.alias("tokens"),
-            F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(blocks)).cast("int").alias("block"),
-        ),
-        "source-tokens",
-    )
     by_block = settled(counted.groupBy("source", "block").agg(F.sum("tokens").alias("block_tokens")), "source-blocks")
-    weights = source_weights(by_block.groupBy("source").agg(F.sum("block_tokens").alias("tokens")),
-                             max_repeats, target_entropy, budget)
+    weights = source_weights(by_block.groupBy("source").agg(F.sum("block_tokens").alias("tokens")), max_repeats, target_entropy, budget)
 
     # Fixed blocks keep this window small: at most `blocks` rows a source, whatever its documents.
     plan = by_block.alias("b").join(weights.alias("w"), F.col("b.source").eqNullSafe(F.col("w.source")))
@@ -108,34 +105,61 @@ def draw_mix(
                        ((F.col("repeats") - F.floor("repeats")) * F.col("tokens")).alias("rest"))
     shuffled = F.xxhash64(F.col("block"), F.col("full"), F.lit(seed))
     before = F.sum("block_tokens").over(Window.partitionBy("source").orderBy(shuffled, "block")) - F.col("block_tokens")
-    plan = plan.withColumn("left", F.col("rest") - before).drop("rest", "block_tokens")
-
-    # Source and block together spread even a source that holds most of the corpus.
-    placed = counted.alias("d").join(
-        plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.block") == F.col("p.block"))
-    ).select("id", "d.source", "tokens", "d.block", "full", "left", F.xxhash64("id", F.lit(seed + 1)).alias("place"))
-    used = F.sum("tokens").over(Window.partitionBy("source", "block").orderBy("place", "id"))
-    last = F.when(used <= F.col("left"), 1).otherwise(0)
-    epochs = placed.withColumn("times", F.col("full") + last).filter("times > 0")
+    plan = settled(plan.select("source", "block", "block_tokens", "full", (F.col("rest") - before).alias("left")), "drawn-blocks")
+
+    cut = plan.filter("left > 0 and left < block_tokens").select(F.col("source").alias("cut_source"), F.col("block").alias("cut_block"), "left")
+    inside = counted.join(cut, F.col("source").eqNullSafe(F.col("cut_source")) & (F.col("block") == F.col("cut_block")))
+    used = F.sum("tokens").over(Window.partitionBy("source", "block").orderBy("place"))
+    ends = inside.withColumn("used", used).filter("used <= left").groupBy("cut_source", "cut_block").agg(F.max("place").alias("end"))
+    joined = plan.join(ends, F.col("source").eqNullSafe(F.col("cut_source")) & (F.col("block") == F.col("cut_block")), "left")
+    last = F.when(F.col("left") >= F.col("block_tokens"), F.lit((1 << 63) - 1)).otherwise(F.col("end"))
+    return settled(joined.select("source", "block", "full", last.alias("last")), "draw-plan")
+
+
+def _counted(docs: DataFrame, id_col: str, source_col: str, text_col: str, blocks: int, seed: int) -> DataFrame:
+    words = F.greatest(F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"\S+")), F.lit(1)).cast("long")
+    facts = [value.alias(name) for name, value in _row_facts(id_col, source_col, text_col, blocks, seed).items()]
+    return settled(docs.select(F.col(id_col).alias("id"), *facts, words.alias("tokens")), "source-tokens")
+
+
+def draw_mix(
+    docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", blocks: int = BLOCKS, seed: int = 17, **how,
+) -> DataFrame:
+    """Draw documents so that the sources meet their weights; one row per drawn copy.
+
+    Returns the id, the source, ``epoch`` (from 0), ``block_order`` and ``place``; reading by these three gives
+    the permuted order. Tokens are counted as words, at least one per document, so empty and null
+    texts take part. A null source is a source of its own. An empty table gives an empty result.
+    ``how`` takes the settings of :func:`draw_plan`.
+    """
+    counted = _counted(docs, id_col, source_col, text_col, blocks, seed)
+    plan = draw_plan(counted, seed=seed, **how).select(F.col("source").alias("s"), F.col("block").alias("b"), "full", "last")
+    joined = counted.join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
+    times = F.col("full") + F.when(F.col("place") <= F.col("last"), 1).otherwise(0)
+    epochs = joined.withColumn("times", times).filter("times > 0")
     return epochs.select(
         F.col("id").alias(id_col), F.col("source").alias(source_col),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("times") - 1)).alias("epoch"), "block", "place",
     ).select(id_col, source_col, "epoch", F.xxhash64("block", "epoch", F.lit(seed)).alias("block_order"), "place")
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **how) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", blocks: int = BLOCKS, seed: int = 17, **how,
+) -> DataFrame:
     """The documents themselves, each as often as the mix draws it, with their own columns only.
 
-    Rows are told apart by a key that is written first, so those with a null or repeated id are drawn like any other.
+    The plan of the draw has one small row for each source and block. Rows meet it as they are read and repeat there, so
+    no text is shuffled or written. Rows with a null or repeated id are drawn like any other.
     """
-    key = free_name(docs, "row_key")
-    keyed = settled(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
-    times = draw_mix(keyed, key, **how).groupBy(key).agg(F.count("*").alias("drawn_times"))
-    times = settled(times.select(F.col(key).alias("drawn_key"), "drawn_times"), "draws")
-    left, right = keyed.alias("d"), times.alias("t")
-    joined = left.join(right, F.col(f"d.{key}") == F.col("t.drawn_key"))
-    again = F.explode(F.sequence(F.lit(1).cast("long"), F.col("t.drawn_times")))
-    return joined.select("d.*", again.alias("drawn_again__")).select(*[F.col(f"`{c}`") for c in docs.columns])
+    plan = draw_plan(_counted(docs, id_col, source_col, text_col, blocks, seed), seed=seed, **how)
+    own = {name: free_name(docs, f"own_{name}") for name in ("source", "block", "place", "again")}
+    planned = {name: free_name(docs, f"planned_{name}") for name in plan.columns}
+    rows = docs.withColumns({own[name]: value for name, value in _row_facts(id_col, source_col, text_col, blocks, seed).items()})
+    drawn = plan.select(*[F.col(name).alias(other) for name, other in planned.items()])
+    same = F.col(own["source"]).eqNullSafe(F.col(planned["source"])) & (F.col(own["block"]) == F.col(planned["block"]))
+    times = F.col(planned["full"]) + F.when(F.col(own["place"]) <= F.col(planned["last"]), 1).otherwise(0)
+    again = F.explode(F.when(times > 0, F.sequence(F.lit(1).cast("long"), times)))
+    return rows.join(drawn, same).withColumn(own["again"], again).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

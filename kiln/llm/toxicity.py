@@ -184,10 +184,19 @@ def learn(texts: list[str], toxic: np.ndarray) -> tuple[Network, np.ndarray] | N
     worst = worst_windows(network, values, owner, len(texts))
     x, y = worst[np.isfinite(worst)], toxic[np.isfinite(worst)]
     features, line = np.stack([x, np.ones_like(x)], axis=1), np.array([1.0, 0.0])
-    for _ in range(25):
+
+    def loss(line: np.ndarray) -> float:
+        return np.sum(np.logaddexp(0, features @ line) - y * (features @ line)) + 0.05 * np.sum((line - [1.0, 0.0]) ** 2)
+
+    for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(features @ line, -30, 30)))
         curve = (features * (p * (1 - p))[:, None]).T @ features + 0.1 * np.eye(2)
-        line -= np.linalg.solve(curve, features.T @ (p - y) + 0.1 * (line - [1.0, 0.0]))
+        step = np.linalg.solve(curve, features.T @ (p - y) + 0.1 * (line - [1.0, 0.0]))
+        # A full step can overshoot where the curve is flat; it is halved until the loss falls.
+        sizes = [0.5**k for k in range(40) if loss(line - 0.5**k * step) < loss(line)]
+        if not sizes:
+            break
+        line = line - sizes[0] * step
     network.scale, network.offset = float(max(line[0], 1e-3)), float(line[1])
     return network, slot_odds(slots, owner, toxic)
 
