@@ -40,9 +40,9 @@ def fold_events(events: DataFrame) -> DataFrame:
     folded = standing.groupBy("conv_id", "message").agg(
         F.array_sort(F.collect_list(F.struct("seq", "kind", "text", "role"))).alias("events")
     )
-    edited = F.array_max(F.transform(F.filter("events", lambda e: e["kind"] == "edit"), lambda e: e["seq"]))
-    folded = folded.withColumn("edited", edited)
-    kept = F.filter("events", lambda e: F.col("edited").isNull() | (e["seq"] >= F.col("edited")))
+    # The last edit and what follows it; the events are in order, also those that share a `seq`.
+    edited = F.array_max(F.transform("events", lambda e, at: F.when(e["kind"] == "edit", at + 1).otherwise(1)))
+    kept = F.slice("events", edited, F.size("events"))
     roles = F.filter("events", lambda e: e["role"].isNotNull())
     return folded.select(
         "conv_id", "message", F.coalesce(F.get(roles, F.lit(0))["role"], F.lit("")).alias("role"),

@@ -88,6 +88,13 @@ def test_chat_log_is_folded_and_read_back(spark):
     assert digests[1]["loss_sha256"] == hashlib.sha256(b"new answer").hexdigest() and digests[2]["loss_chars"] == 0
 
 
+def test_an_edit_replaces_what_comes_before_it_in_the_same_step(spark):
+    events = [(1, 5, 1, "delta", "user", "old"), (1, 5, 1, "edit", "user", "new"), (2, 1, 1, "edit", "user", "A"), (2, 1, 1, "edit", "user", "B"),
+              (2, 2, 1, "delta", "user", "!")]
+    log = spark.createDataFrame(events, "conv_id long, seq long, message long, kind string, role string, text string")
+    assert {r["conv_id"]: r["text"] for r in chat_format.fold_events(log).collect()} == {1: "new", 2: "B!"}
+
+
 def test_bpe_equals_the_public_encoder_and_survives_edits(docs):
     lines = byte_bpe.rank_lines()
     ranks = byte_bpe.parse_ranks(lines)
@@ -115,6 +122,32 @@ def test_secrets(spark):
     assert not found[901]["spans"] and not found[902]["spans"] and not found[903]["spans"]
 
 
+@pytest.mark.parametrize("bare", [5, 600])
+def test_bare_keys_are_found_however_common_they_are(spark, bare):
+    draw = random.Random(6)
+    signs = "".join(map(chr, [*range(48, 58), *range(65, 91), *range(97, 123)]))
+    key = lambda: "".join(draw.choices(signs, k=20))
+    plain = "see Internationalisation/2024-11-05 at www.example.com/archive.html, mail4.example.com or iPhone15 "
+    rows = [(i, f"{plain}{words(20, i)} password: {key()}") for i in range(200)]
+    rows += [(1000 + i, f"{plain}{key()} {words(9, i)}") for i in range(bare)]
+    found = by_id(secret_scan.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert all([s["kind"] for s in found[i]["spans"]] == ["assign"] for i in range(200))
+    assert np.mean([[s["start"] for s in found[1000 + i]["spans"]] == [len(plain)] for i in range(bare)]) > 0.95
+
+
+def test_secrets_of_a_long_text_take_linear_time():
+    text = f"token={'a1' * 20} b2c3d4e5f6 " * 40_000  # two million characters
+    base = secret_scan.base_spans(text)
+    assert len(base) == 80_000 and len(secret_scan.candidates(text, base)) == 40_000
+
+
+def test_toxicity_curve_with_clear_classes():
+    texts = [words(40, i) + (" zzqa zzqb " if i % 5 == 0 else " ") + words(40, -i) for i in range(300)]
+    toxic = np.array([float(i % 5 == 0) for i in range(300)])
+    network, _ = toxicity.learn(texts, toxic)
+    assert network.scale > 0.1 and abs(network.offset) < 30
+
+
 def test_languages(spark):
     rows = [(i, words(40, i, letters), lang) for i in range(60) for lang, letters in (("a", "abcdefg"), ("b", "efghijk"))]
     known = spark.createDataFrame(rows, "doc_id long, t string, lang string")
