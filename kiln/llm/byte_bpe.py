@@ -26,8 +26,8 @@ from kiln.sources.tables import read_table
 # Splits a text into pieces that are encoded separately; public pattern of the rank files.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-# Pieces and token pairs that a Python worker remembers before it starts over; some 150 MB.
-REMEMBERED = 600_000
+# Pieces and token pairs that a Python worker remembers before it starts over; some 100 MB.
+REMEMBERED = 400_000
 # Texts whose ids are handed on together.
 ROWS_AT_ONCE = 500
 

@@ -29,8 +29,9 @@ from kiln.sources.tables import read_table
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 26, 7
-# Rounds of leaders; each is linear in the documents and finds most of what the rounds before it left apart.
-STEPS = 4
+# Most rounds of leaders; each is linear in the documents and finds most of what the rounds before it left apart. They end
+# early once a round links fewer than one in so many texts, since the last step finds all that is left.
+STEPS, FEW = 4, 1000
 # Size of a block of texts that are compared with each other: their elements, and as many more for each text.
 BLOCK_ELEMENTS, TEXT_ELEMENTS = 1 << 18, 64
 
@@ -219,9 +220,11 @@ def near_groups(
             banded = texts.select("id", F.explode("bands").alias("band"))
             shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
             texts = settled(texts.join(banded.join(shared, "band").select("id").distinct(), "id"), "banded-texts")
-        found = _verified(pairs, rows, words, similarity)
-        links = settled(found if links is None else found.union(links), "links")
+        found = settled(_verified(pairs, rows, words, similarity), "found-links")
+        links = found if links is None else found.union(links)
         labels = settled(components(links), "labels")
+        if found.count() * FEW < texts.count():
+            break
     more = settled(_remaining_links(texts, labels, rows, words, similarity), "remaining-links")
     labels = settled(components(links.union(more)), "labels")
 
