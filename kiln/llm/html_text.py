@@ -18,12 +18,16 @@ from pyspark.sql import functions as F
 
 from kiln.sources.tables import read_table
 
-# A comment, a declaration, or a tag with quoted attributes; a tag with an open quote ends at the next '>'.
+# A comment or declaration; and these or a tag with quoted attributes. A tag with an open quote, or with dozens of
+# quotes before any '>' outside them, ends at the next '>', so that reading takes linear time on any page.
+REMARK = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?", re.DOTALL)
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([A-Za-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>""", re.DOTALL
+    REMARK.pattern + r"""|<(/?)([A-Za-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'){0,100}+|[^>]*+)>""", re.DOTALL
 )
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+SHOWN_STYLE = re.compile(r"display\s*:|visibility\s*:", re.IGNORECASE)
+STYLE_REMARK = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 
 # Elements by how they are read and laid out.
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed"}
@@ -51,25 +55,64 @@ GAP = "  "
 class Node:
     """An element with its children, which are nodes and pieces of text."""
 
-    __slots__ = ("tag", "hidden", "span", "children")
+    __slots__ = ("tag", "hidden", "span", "down", "attributes", "children")
 
     def __init__(self, tag: str, attributes: str = ""):
-        self.tag, self.children, self.span = tag, [], 1
+        self.tag, self.children, self.span, self.down, self.attributes = tag, [], 1, 1, attributes
         self.hidden = tag in UNSEEN
         if attributes and ("hidden" in attributes.lower() or "none" in attributes.lower() or "span" in attributes.lower()):
-            found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
+            found = self.named()
             self.hidden |= "hidden" in found or bool(HIDDEN_STYLE.search(found.get("style", "")))
             self.hidden |= tag == "input" and found.get("type", "").lower() == "hidden"
-            width = found.get("colspan", "1").strip()
-            self.span = min(int(width), 100) if width.isdecimal() and int(width) else 1
+            self.span, self.down = (min(int(n), 100) if n.isdecimal() and int(n) else 1
+                                    for n in (found.get(k, "1").strip()[:9] for k in ("colspan", "rowspan")))
+
+    def named(self) -> dict[str, str]:
+        """Attributes by their names in lower case."""
+        return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(self.attributes)}
+
+    def selectors(self) -> set[str]:
+        """The simple style selectors that pick this element: by tag, class or id, or by tag and one of the others."""
+        found = self.named() if self.attributes else {}
+        marks = ["." + name for name in found.get("class", "").split()] + ["#" + name for name in found.get("id", "").split()]
+        return {self.tag, *marks, *(self.tag + mark for mark in marks)}
+
+
+def hidden_selectors(styles: str) -> set[str]:
+    """Selectors whose elements a style sheet hides; later rules win, and blocks for some media only are left out."""
+    found, depth, selector = set(), 0, ""
+    parts = re.split(r"([{}])", STYLE_REMARK.sub("", styles))
+    for text, brace in zip(parts[::2], parts[1::2]):
+        if brace == "{":
+            depth += 1
+            selector = text.rpartition(";")[2].strip() if depth == 1 else selector
+            continue
+        if depth == 1 and not selector.startswith("@"):
+            names = {name.strip() for name in selector.split(",")}
+            if HIDDEN_STYLE.search(text):
+                found |= names
+            elif SHOWN_STYLE.search(text):
+                found -= names
+        depth = max(depth - 1, 0)
+    return found
+
+
+def hide_by_style(root: Node, styles: str) -> None:
+    """Mark the elements that the page's own style sheets hide."""
+    unseen, todo = hidden_selectors(styles), [root]
+    while unseen and todo:
+        node = todo.pop()
+        node.hidden |= not unseen.isdisjoint(node.selectors())
+        todo += [child for child in node.children if isinstance(child, Node)]
 
 
 def build_tree(page: str) -> Node:
     """The page's elements, with omitted end tags added and stray ones ignored."""
     root = Node("root")
-    stack, at = [root], 0
+    stack, at, styles = [root], 0, []
+    last = page.rfind(">") + 1  # no tag ends behind it
     while at < len(page):
-        found = MARKUP.search(page, at)
+        found = MARKUP.search(page, at, max(at, last)) or REMARK.search(page, max(at, last))
         text = page[at : found.start() if found else len(page)]
         if text:
             if stack[-1].tag == "head" and text.strip():
@@ -78,7 +121,9 @@ def build_tree(page: str) -> Node:
         if not found:
             break
         at = found.end()
-        if not found[2]:
+        if found.re is REMARK or not found[2]:
+            if found[0].startswith("<!--") and not found[0].endswith("-->"):
+                break  # an open comment hides the rest
             continue
         tag = found[2].lower()
         if found[1]:
@@ -105,10 +150,15 @@ def build_tree(page: str) -> Node:
         stack[-1].children.append(node)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.IGNORECASE).search(page, at)
-            node.children.append(page[at : end.start() if end else len(page)])
+            text = page[at : end.start() if end else len(page)]
+            node.children.append(unescape(text) if tag == "textarea" else text)
+            if tag == "style":
+                styles.append(text)
             at = end.end() if end else len(page)
         elif tag not in EMPTY and len(stack) < DEEPEST:
             stack.append(node)
+    if styles:
+        hide_by_style(root, "\n".join(styles))
     return root
 
 
@@ -204,24 +254,36 @@ def _table(table: Node) -> list[str]:
         elif isinstance(part, Node) and part.tag in ("tr", "td", "th"):
             loose = part.tag != "tr"
             cells = [part] if loose else [c if isinstance(c, Node) and c.tag in ("td", "th") else _cell(c) for c in part.children]
-            rows.append([(c.span, lay_out(c)) for c in cells if not c.hidden and (c.tag != "div" or lay_out(c))])
+            rows.append([(c.span, c.down, lay_out(c)) for c in cells if not c.hidden and (c.tag != "div" or lay_out(c))])
         else:
             before.children.append(part)
     widths: dict[int, int] = {}
+    taken: dict[int, int] = {}  # rows for which a cell from above still takes a column
+    placed = []
     for row in rows:
-        column = 0
-        for span, lines in row:
+        column, cells, below = 0, [], {c: n - 1 for c, n in taken.items() if n > 1}
+        for span, down, lines in row:
+            while column in taken:
+                column += 1
+            cells.append((column, lines))
+            widths.setdefault(column, 0)
             if span == 1:
-                widths[column] = max([widths.get(column, 0), *map(len, lines)])
+                widths[column] = max([widths[column], *map(len, lines)])
+            if down > 1:
+                below |= {column + i: down - 1 for i in range(span)}
             column += span
+        placed.append(cells)
+        taken = below
+    starts = [0]
+    for column in range(max(widths, default=0)):
+        starts.append(starts[-1] + widths.get(column, 0) + len(GAP))
     laid = lay_out(before)
-    for row in rows:
-        sides, column = [], 0
-        for span, lines in row:
-            sides.append((sum(widths.get(column + i, 0) for i in range(span)) + len(GAP) * (span - 1), lines))
-            column += span
-        for parts in zip_longest(*[lines for _, lines in sides], fillvalue=""):
-            laid.append(GAP.join(text.ljust(width) for (width, _), text in zip(sides, parts)).rstrip())
+    for cells in placed:
+        for parts in zip_longest(*[lines for _, lines in cells], fillvalue=""):
+            line = ""
+            for (column, _), text in zip(cells, parts):
+                line = (line + GAP if line.strip() else "").ljust(starts[column]) + text
+            laid.append(line.rstrip())
     return laid
 
 

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -153,9 +154,23 @@ def test_languages(spark):
     known = spark.createDataFrame(rows, "doc_id long, t string, lang string")
     models = language_id.learn_models(known)
     asked = [(1, words(9, 99, "abcdefg")), (2, words(9, 98, "efghijk")), (3, None), (4, "12 !"), (5, "漢字かな交じり文の例")]
-    asked = spark.createDataFrame(asked, "doc_id long, text string")
-    found = by_id(language_id.identify_languages(asked, models, most_cost=language_id.rejection_cost(known, models)))
-    assert [found[i]["lang_pred"] for i in range(1, 6)] == ["a", "b", "und", "und", "und"]
+    found = by_id(language_id.identify_languages(spark.createDataFrame(asked, "doc_id long, text string"), models))
+    assert [found[i]["lang_pred"] for i in (1, 2, 3, 4)] == ["a", "b", "und", "und"] and found[5]["lang_pred"] in ("a", "b")
+    rows = [(i, t, True) for i, t, _ in rows] + [(900, asked[4][1], None), (None, asked[0][1], False), (None, words(99_999, 5, "efghijk"), None)]
+    mixed = spark.createDataFrame(rows, "doc_id long, text string, labelled boolean")
+    judged = language_id.identify_languages(mixed, models, labelled=mixed["labelled"]).collect()
+    assert [r["doc_id"] for r in judged if r["rejected"]] == [900] and len(judged) == len(rows)
+    assert sorted(r["lang_pred"] for r in judged if r["doc_id"] is None) == ["a", "b"]
+
+
+def test_language_models_are_distributions(spark):
+    """After any letters, the probabilities of all next signs add up to one, less what is kept for signs never seen."""
+    signs = "abcdef"
+    known = spark.createDataFrame([(words(300, i, signs), "a") for i in range(5)], "t string, lang string")
+    models = language_id.learn_models(known)
+    for start in ("ab", "cad", "fe"):
+        last = [models.log_probabilities(*language_id.letters([start + sign]))[len(start), 0] for sign in signs + " "]
+        assert 0.85 < sum(np.exp(last)) < 1.001
 
 
 def test_toxicity(spark):
@@ -191,6 +206,27 @@ def test_page_text_after_a_head_without_end_tag():
     assert html_text.page_text(head + "<style>p {}</style></head><body>Text") == "Text"
 
 
+def test_page_text_of_styles_form_fields_and_tall_cells():
+    style = "<style>.x, p#y {display: none} b {color: red} @media print {b {display: none}}</style>"
+    assert html_text.page_text(style + "<p class='a x'>no<p id=y>no<b>no</b><p>yes <b>b</b>") == "yes b"
+    assert html_text.page_text("<textarea>a &amp; b</textarea>") == "a & b"
+    table = "<table><tr><td rowspan=2>A<td>b<td>c<tr><td>dd<td>e<tr><td>f<td>g<td>h</table>"
+    assert html_text.page_text(table) == "A  b   c\n   dd  e\nf  g   h"
+
+
+@pytest.mark.parametrize("part", ['<a "', '<a ">"', "<style ", "<!--", "<a <b "])
+def test_odd_pages_take_linear_time(part):
+    started = time.monotonic()
+    html_text.page_text(part * 100_000)
+    assert time.monotonic() - started < 10
+
+
+def test_pages_with_null_and_repeated_ids(spark):
+    pages = spark.createDataFrame([(1, "<p>a"), (1, None), (None, "b"), (2, "")], "page_id long, html string")
+    found = [(r["page_id"], r["text"]) for r in html_text.extract_text(pages).collect()]
+    assert found == [(1, "a"), (1, ""), (None, "b"), (2, "")] and html_text.extract_text(pages.limit(0)).count() == 0
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert os.environ["TOKENIZER_DIR"]
