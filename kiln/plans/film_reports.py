@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from kiln.operators.clean import filter_mismatch
 from kiln.operators.profile import binned_pairs, constant_columns, null_profile, value_counts
+from kiln.operators.quantiles import exact_quantiles
+from kiln.session import staged
 
 # Measures filled from the wiki where the catalogue holds 0: (measure, catalogue column, wiki column).
 FILLED_MEASURES = [("runtime", "runtime", "running_time"), ("budget", "budget_kaggle", "budget_wiki"),
@@ -89,6 +91,35 @@ def compare_sources_bins(pairs: DataFrame, bins: int = 10) -> DataFrame:
     return binned_pairs(long, "measure", "x", "y", bins)
 
 
+BOX_MEASURES = [*FILLED_MEASURES, ("release_date", "release_date_kaggle", "release_date_wiki")]
+# Values further from the middle half than this many times its width are outliers.
+WHISKER = 1.5
+
+
+def source_box_plots(pairs: DataFrame) -> DataFrame:
+    """Quartiles, whiskers and outliers of each measure in both sources, over every matched pair.
+
+    Nulls and zeros mean unknown and are left out, but a release date, in days since 1970-01-01, may be 0.
+    """
+    def value(measure, name):
+        if measure == "release_date":
+            return F.unix_date(name).cast("double")
+        return F.nullif(F.col(name).cast("double"), F.lit(0.0))
+
+    groups = {f"{m} {source}": (m, source, value(m, name)) for m, *names in BOX_MEASURES for source, name in zip(("catalogue", "wiki"), names)}
+    cells = F.array(*[F.struct(F.lit(g).alias("grp"), v.alias("value")) for g, (_, _, v) in groups.items()])
+    values = staged(pairs.select(F.explode(cells).alias("cell")).select("cell.*").filter(F.abs("value") < float("inf")), "measure-values")
+    quartiles = exact_quantiles(values, "value", [0.25, 0.5, 0.75], "grp")
+    rows = [(g, m, s, *((quartiles[g][0], *quartiles[g][1]) if g in quartiles else (0, None, None, None))) for g, (m, s, _) in groups.items()]
+    boxes = values.sparkSession.createDataFrame(rows, "grp string, measure string, source string, n long, q25 double, q50 double, q75 double")
+    reach = (F.col("q75") - F.col("q25")) * WHISKER
+    inside = F.col("value").between(F.col("q25") - reach, F.col("q75") + reach)
+    ends = values.join(F.broadcast(boxes), "grp").groupBy("grp").agg(
+        F.min(F.when(inside, F.col("value"))).alias("low"), F.max(F.when(inside, F.col("value"))).alias("high"), F.count_if(~inside).alias("outliers"))
+    return boxes.join(ends, "grp", "left").select(
+        "measure", "source", "n", "low", "q25", "q50", "q75", "high", F.coalesce("outliers", F.lit(0).cast("long")).alias("outliers"))
+
+
 def wiki_unmatched_films(wiki: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Wiki films whose title id is null or has no cleaned catalogue row."""
     ids = catalogue.select("imdb_id").filter(F.col("imdb_id").isNotNull()).distinct()

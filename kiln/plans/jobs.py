@@ -240,6 +240,11 @@ def compare_sources_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return film_reports.compare_sources_bins(_pairs(spark, data_dir))
 
 
+def source_box_plots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box plot figures of runtime, budget, revenue and release date in both sources."""
+    return film_reports.source_box_plots(_pairs(spark, data_dir))
+
+
 def films_box_office_under_billion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched films with a box office under one billion."""
     return film_reports.films_box_office_under_billion(_pairs(spark, data_dir))
@@ -359,6 +364,11 @@ def rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.rating_predictions(read_ratings(spark, data_dir))
 
 
+def recommend_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten films for every rater, with the rater's newest rating kept aside to judge them."""
+    return predictions.recommend_films(read_ratings(spark, data_dir))
+
+
 def late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings arriving more than a day behind the newest one seen."""
     return ratings_reports.late_ratings(read_ratings(spark, data_dir))

@@ -46,3 +46,41 @@ def test_tastes_are_learned(spark):
 def test_little_to_learn_from(spark):
     one = predictions.rating_predictions(spark.createDataFrame([(1, 1, 5.0, 1), (1, 2, 1.0, 2), (2, 1, None, 3)], SCHEMA)).collect()
     assert [(r.userId, r.movieId, r.predicted) for r in one] == [(1, 2, 5.0)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_recommended_films(spark, data_root, folder):
+    rows = spark.read.parquet(f"{data_root}/{folder}/movie_ratings.parquet").collect()
+    standing = {}
+    for r in rows:
+        if r.rating is not None:
+            standing[r.userId, r.movieId] = max(standing.get((r.userId, r.movieId), -1), r.timestamp)
+    newest, own = {}, {}
+    for (user, film), at in standing.items():
+        newest[user] = max(newest.get(user, (-1, 0)), (at, film))
+        own.setdefault(user, set()).add(film)
+    tested = {user: newest[user][1] for user in own if len(own[user]) > 1}
+    counts = {}
+    for user, film in standing:
+        if tested.get(user) != film:
+            counts[film] = counts.get(film, 0) + 1
+    popular = sorted(counts, key=lambda film: (-counts[film], film))
+    lists = {}
+    for r in sorted(jobs.recommend_films(spark, f"{data_root}/{folder}").collect(), key=lambda r: r["rank"]):
+        lists.setdefault(r["userId"], []).append(r["movieId"])
+        assert r["hit"] == (tested.get(r["userId"]) == r["movieId"]) and r["rank"] == len(lists[r["userId"]])
+    hits = plain = 0
+    for user, films in own.items():
+        known = films - {tested.get(user)}
+        allowed = [film for film in popular[: len(known) + 10] if film not in known][:10]
+        assert len(set(lists[user])) == len(lists[user]) == len(allowed)
+        assert not known & set(lists[user]) and all(film in counts for film in lists[user])
+        hits, plain = hits + (tested.get(user) in lists[user]), plain + (tested.get(user) in allowed)
+    assert hits >= 0.7 * plain
+
+
+def test_recommendations_of_few_films(spark):
+    rows = spark.createDataFrame([(1, 1, 5.0, 1), (1, 2, 1.0, 2), (2, 1, 4.0, 3), (3, 9, None, 4)], SCHEMA)
+    lists = {(r.userId, r.movieId, r.rank, r.hit) for r in predictions.recommend_films(rows, judge=False).collect()}
+    assert lists == {(2, 2, 1, False)}
+    assert predictions.recommend_films(rows).count() == 0 and predictions.recommend_films(rows.limit(0)).count() == 0
