@@ -99,11 +99,12 @@ def duplicate_ratings(ratings: DataFrame) -> DataFrame:
 def orphan_ratings(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per film id with no catalogue row: its rating rows, repeats and null ratings included.
 
-    Ratings are counted per film first, so the anti join sees one row per film.
+    Ratings and catalogue rows are counted together by film id, so a task holds one table of ids and nothing is sorted or joined.
     """
-    counts = ratings.groupBy("movieId").agg(F.count(F.lit(1)).alias("ratings"))
-    ids = catalogue.select(F.col("id").alias("movieId")).distinct()
-    return counts.join(ids, "movieId", "left_anti")
+    rated = ratings.select("movieId", F.lit(1).alias("rating_row"), F.lit(False).alias("known"))
+    listed = catalogue.select("id", F.lit(0), F.col("id").isNotNull())  # a null id is no film's
+    found = rated.union(listed).groupBy("movieId").agg(F.sum("rating_row").alias("ratings"), F.max("known").alias("known"))
+    return found.filter("ratings > 0 and not known").select("movieId", "ratings")
 
 
 def unrated_films(film_rows: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from kiln.plans import films, jobs
+from kiln.plans import films, jobs, ratings_reports
 from tests import brute as B
 
 
@@ -125,3 +125,12 @@ def test_sample_is_reproducible_and_exact(spark, sf001):
     a = [r.seq for r in jobs.wiki_sample_rows(spark, sf001).collect()]
     b = [r.seq for r in jobs.wiki_sample_rows(spark, sf001).collect()]
     assert len(a) == 100 == len(set(a)) and sorted(a) == sorted(b)
+
+
+def test_orphans_are_found_without_sort_or_join(spark):
+    ratings = spark.createDataFrame([(1, 2.0), (1, None), (2, 3.0), (3, 1.0), (None, 4.0)], "movieId long, rating double")
+    catalogue = spark.createDataFrame([(2,), (2,), (4,), (None,)], "id long")
+    found = ratings_reports.orphan_ratings(ratings, catalogue)
+    assert {tuple(r) for r in found.collect()} == {(1, 2), (3, 1)} | {(None, 1)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Sort" not in plan
