@@ -26,7 +26,7 @@ def test_job_on_empty_tables(spark, empty_dir, name):
     counts = {
         "catalogue_null_profile": 24, "catalogue_schema_profile": 23, "films_fill_report": 9,
         "text_pattern_coverage": 10, "wiki_stage_row_counts": 5, "ratings_describe": 1,
-        "films_null_profile": 31, "load_audit": 2,
+        "films_null_profile": 31, "load_audit": 2, "source_box_plots": 8,
     }
     assert len(rows) == counts.get(name, 0)
     if name == "ratings_describe":
