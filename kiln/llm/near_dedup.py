@@ -32,6 +32,8 @@ BANDS, ROWS = 26, 7
 # Most rounds of leaders; each is linear in the documents and finds most of what the rounds before it left apart. They end
 # early once a round links fewer than one in so many texts, since the last step finds all that is left.
 STEPS, FEW = 4, 1000
+# Characters of the texts that a worker turns into elements at once, to hold little beside the texts.
+CHARS_AT_ONCE = 1 << 18
 # Size of a block of texts that are compared with each other: their elements, and as many more for each text.
 BLOCK_ELEMENTS, TEXT_ELEMENTS = 1 << 18, 64
 
@@ -69,7 +71,7 @@ def signatures(n: int, owner: np.ndarray, element: np.ndarray, weight: np.ndarra
 def sketch(texts: list[str], words: int = WORDS, bands: int = BANDS, rows: int = ROWS) -> pd.DataFrame:
     """For each text: number of distinct elements, a 128-bit digest of them in two parts, and band hashes."""
     found = []
-    for start, end in chunks(texts):
+    for start, end in chunks(texts, CHARS_AT_ONCE):
         n = end - start
         owner, element, counts = elements(texts[start:end], words)
         size = np.bincount(owner, minlength=n)
@@ -102,7 +104,7 @@ def _element_sets(docs: DataFrame, words: int) -> DataFrame:
     def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["t"].tolist()
-            for start, end in chunks(texts):
+            for start, end in chunks(texts, CHARS_AT_ONCE):
                 owner, element, _ = elements(texts[start:end], words)
                 short = (element >> np.uint64(8)).astype(np.uint32).view(np.int32)
                 cuts = np.searchsorted(owner, np.arange(1, end - start))
@@ -212,7 +214,7 @@ def near_groups(
     same = settled(sketches.groupBy(*keys).agg(F.min("id").alias("first"), F.first("bands").alias("bands")), "same-elements")
 
     texts = same.select(F.col("first").alias("id"), "size", "bands")
-    links, labels = None, None
+    labels = None
     for step in range(steps):
         pairs = settled(_tried_pairs(texts, labels, step, similarity), "pairs")
         if step == 0:
@@ -221,12 +223,12 @@ def near_groups(
             shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
             texts = settled(texts.join(banded.join(shared, "band").select("id").distinct(), "id"), "banded-texts")
         found = settled(_verified(pairs, rows, words, similarity), "found-links")
-        links = found if links is None else found.union(links)
-        labels = settled(components(links), "labels")
+        labels = components(found if labels is None else found.union(labels))
         if found.count() * FEW < texts.count():
             break
     more = settled(_remaining_links(texts, labels, rows, words, similarity), "remaining-links")
-    labels = settled(components(links.union(more)), "labels")
+    if not more.isEmpty():
+        labels = components(more.union(labels))
 
     known = same.drop("bands").join(labels, F.col("first") == F.col("id"), "left")
     known = settled(known.select(*keys, F.coalesce("label", "first").alias("group_id")), "groups-by-elements")

@@ -4,13 +4,15 @@ import hashlib
 import os
 import random
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
 import tiktoken
 
 from kiln.llm import (
-    byte_bpe, chat_format, exact_dedup, html_text, language_id, mix_sources, near_dedup, secret_scan, toxicity, vector_search,
+    byte_bpe, chat_format, components, exact_dedup, html_text, language_id, mix_sources, near_dedup, secret_scan, toxicity,
+    vector_search,
 )
 
 SCHEMA = "doc_id long, text string, source string, filter_part int, band string"
@@ -60,6 +62,26 @@ def test_near_copies_in_a_band_that_an_unlike_text_leads(spark):
     assert found[41]["group_id"] == found[40]["group_id"] == 40
 
 
+def test_components_write_little(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "settled", lambda df, purpose: written.append(purpose) or df.localCheckpoint())
+    label = lambda edges: {r["id"]: r["label"] for r in components.components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert label([(9, 4), (4, 7), (4, 4), (2, 3)]) == {9: 4, 7: 4, 4: 4, 2: 2, 3: 2}
+    assert len(written) == 1  # edges that already lead to the labels need no round
+    assert label([(i, i + 1) for i in range(60)]) == dict.fromkeys(range(61), 0)
+    assert label([]) == {}
+
+
+def test_workers_hold_little_beside_the_texts():
+    texts = [words(1000, seed) for seed in range(300)]
+    near_dedup.sketch(texts[:1])
+    tracemalloc.start()
+    near_dedup.sketch(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 15e6
+
+
 def test_mix_keeps_every_document_and_limits_repeats(spark, docs):
     drawn = mix_sources.draw_mix(docs).groupBy("doc_id").count().collect()
     assert {r["doc_id"] for r in drawn} == set(range(10)) and max(r["count"] for r in drawn) <= 2
