@@ -84,3 +84,14 @@ def test_recommendations_of_few_films(spark):
     lists = {(r.userId, r.movieId, r.rank, r.hit) for r in predictions.recommend_films(rows, judge=False).collect()}
     assert lists == {(2, 2, 1, False)}
     assert predictions.recommend_films(rows).count() == 0 and predictions.recommend_films(rows.limit(0)).count() == 0
+
+
+def test_ratings_are_dealt_once(spark):
+    rows = [(1, 1, 5.0, 1), (1, 1, 4.0, 7), (1, 2, 1.0, 9), (1, 3, 2.0, 9), (1, 4, None, 10), (2, 1, 3.0, 3)]
+    standing = predictions.standing_ratings(spark.createDataFrame(rows, SCHEMA))
+    got = {(r.userId, r.movieId): (r.rating, r.tested, r.n, r["mean"], r.spread) for r in standing.collect()}
+    assert got == {
+        (1, 1): (4.0, 3, 2, 2.5, 2.25), (1, 2): (1.0, 3, 2, 2.5, 2.25), (1, 3): (2.0, 3, 2, 2.5, 2.25), (2, 1): (3.0, None, 1, 3.0, 0.0)}
+    plan = standing._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange ") == 1  # all that is known of a rater comes from one shuffle of the ratings
+    assert len({r.rater for r in standing.collect()}) == 2
