@@ -19,6 +19,28 @@ def test_json_array_keeps_order_and_kinds(spark, scratch):
     assert rows[2].attrs == {"title": None}
 
 
+@pytest.mark.parametrize("indent", [None, 1])
+def test_json_array_is_read_in_blocks(spark, scratch, indent):
+    # Made-up texts with brackets, quotes and backslashes in strings, and nested objects.
+    records = [{"n": i, "t": ['}{"', "\\", '\\"}, {', "é]"][i % 4] * (i % 7), "o": {"p": [{"q": i}, {}]}} for i in range(300)]
+    text = json.dumps(records, indent=indent, ensure_ascii=False)
+    os.makedirs(f"{scratch}/cut")
+    cut = text.index('"n": 150')
+    for name, part in {"whole.json": text, "cut/a": text[:cut], "cut/b": text[cut:], "none.json": " [ ]\n"}.items():
+        with open(f"{scratch}/{name}", "w") as f:
+            f.write(part)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        assert spark.read.text(f"{scratch}/whole.json", lineSep="}").rdd.getNumPartitions() > 10
+        for name in ("whole.json", "cut"):
+            rows = read_json_array(spark, f"{scratch}/{name}").orderBy("seq").collect()
+            assert [r.seq for r in rows] == list(range(300)) and [json.loads(r.doc) for r in rows] == records
+        assert read_json_array(spark, f"{scratch}/none.json").count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_json_array_truncated_fails(spark, scratch):
     # A made-up truncated file for the test.
     with open(f"{scratch}/broken.json", "w") as f:
