@@ -95,3 +95,11 @@ def test_ratings_are_dealt_once(spark):
     plan = standing._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert plan.count("Exchange ") == 1  # all that is known of a rater comes from one shuffle of the ratings
     assert len({r.rater for r in standing.collect()}) == 2
+
+
+def test_factorisation_moves_little(spark):
+    rows = [(u, m, float(1 + (u + m) % 5), u * m) for u in range(40) for m in range(1, 30)]
+    model = predictions.TasteModel(predictions.standing_ratings(spark.createDataFrame(rows, SCHEMA)))
+    assert model.tastes.columns == ["rater", "place", "taste"]  # nothing that the factorisation doesn't read
+    # A vector is sent to each block of the other side.
+    assert [v.rdd.getNumPartitions() for v in (model.model.userFactors, model.model.itemFactors)] == [6, 6]
